@@ -487,6 +487,24 @@ SELECT epoch_ms(CAST(a.d AS TIMESTAMP)) AS day_begin, a.city, a.launches,
        coalesce(b.launches, 0) AS prev_launches
 FROM c a LEFT JOIN c b ON b.d = a.d - INTERVAL 1 DAY AND b.city IS NOT DISTINCT FROM a.city"""
 
+LIVE_LAUNCH_TOTALS_SQL = f"""WITH {LAUNCH_CTES},
+k AS (SELECT date, CASE WHEN city = 'null' THEN NULL ELSE city END AS city FROM launches)
+SELECT date, city, date || '_' || coalesce(city, 'null') AS row_key, count(*) AS user_num
+FROM k GROUP BY date, city"""
+
+LIVE_ERROR_TOTALS_SQL = f"""WITH {ERROR_CTES}
+SELECT strftime(epoch_ms(ct), '%Y-%m-%d') AS date, error_major, count(*) AS errors
+FROM errs WHERE ct IS NOT NULL GROUP BY 1, 2"""
+
+LIVE_PAGE_TOTALS_SQL = f"""WITH {PAGE_CTES}
+SELECT date, current_page, count(*) AS visits, CAST(sum(stay) AS BIGINT) AS stay_secs
+FROM pages GROUP BY 1, 2"""
+
+ARCHIVED_MESSAGES_SQL = f"""WITH {_MSG}
+SELECT value, {_KIND} AS log_kind, strftime(timezone('UTC', ingest_ts), '%Y%m') AS ym,
+       strftime(timezone('UTC', ingest_ts), '%d') AS day, strftime(timezone('UTC', ingest_ts), '%H%M') AS hm
+FROM msg WHERE value IS NOT NULL AND value <> ''"""
+
 # Query name -> DuckDB statement of its result.
 ORACLES = {
     "format_access_logs": FORMATTED_ACCESS_LOGS_SQL,
@@ -546,4 +564,10 @@ ORACLES = {
     "late_launch_events": LATE_LAUNCHES_SQL,
     "user_daily_launches": USER_DAILY_LAUNCHES_SQL,
     "launch_day_over_day": LAUNCH_DAY_OVER_DAY_SQL,
+    "live_launch_counts": LIVE_LAUNCH_TOTALS_SQL,
+    "resume_launch_counts": LIVE_LAUNCH_TOTALS_SQL,
+    "live_error_counts": LIVE_ERROR_TOTALS_SQL,
+    "live_page_visit_counts": LIVE_PAGE_TOTALS_SQL,
+    "archive_app_events": ARCHIVED_MESSAGES_SQL,
+    "resume_event_archive": ARCHIVED_MESSAGES_SQL,
 }
