@@ -21,6 +21,7 @@ from logmill import SITE_PREFIX
 from logmill.functions.content import content_of
 from logmill.functions.logtime import day_key, log_time
 from logmill.functions.text import signed_bigint
+from logmill.operators.stages import evaluate_once
 
 FACT_COLUMNS = ["url", "cms_type", "cms_id", "traffic", "ip", "city", "time", "day"]
 RAW_MIN_TOKENS = 12
@@ -78,7 +79,7 @@ def judge_raw(lines: DataFrame, prefix: str = SITE_PREFIX, url_token: int = 11,
     too_few = F.size("_tok") < RAW_MIN_TOKENS
     reason, traffic, content = _judge(F.col("time"), F.col("url"), F.col("_traffic_text"),
                                       F.col("_too_few"), F.lit(False), prefix)
-    return (
+    return evaluate_once(
         tokens.select(
             *keep,
             "value",
@@ -131,11 +132,11 @@ def judge_formatted(lines: DataFrame, prefix: str = SITE_PREFIX, sep: str = "\t"
     bad_time = F.coalesce(F.length("time") < 10, F.lit(True))
     reason, traffic, content = _judge(F.col("time"), F.col("url"), F.col("_traffic_text"),
                                       F.col("_too_few"), bad_time, prefix)
-    return fields.select(
+    return evaluate_once(fields.select(
         *keep, "value", reason.alias("reason"), "url",
         content["cms_type"].alias("cms_type"), content["cms_id"].alias("cms_id"),
         traffic.alias("traffic"), "ip", "time", day_key(F.col("time")).alias("day"),
-    )
+    ))
 
 
 def kept(judged: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from logmill.functions.events import (
     utc_day,
 )
 from logmill.functions.text import signed_bigint
+from logmill.operators.stages import evaluate_once
 
 STARTUP_MARK = "appVersion"
 
@@ -36,8 +37,8 @@ def _field(name: str):
 
 
 def with_event(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_e``, the parsed event (text fields), to messages."""
-    return messages.withColumn("_e", parse_event(F.col(value_col)))
+    """Add ``_e``, the parsed event (text fields), to messages; each is parsed once."""
+    return evaluate_once(messages.withColumn("_e", parse_event(F.col(value_col))))
 
 
 def launches(messages: DataFrame, value_col: str = "value", keep=None) -> DataFrame:

@@ -14,7 +14,7 @@ the table (:func:`range_problems`) and refuses to run on a bad one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.ipaddr import ipv4_number
@@ -69,10 +69,21 @@ def range_problems(ranges: DataFrame) -> DataFrame:
 
 
 def require_clean_ranges(ranges: DataFrame) -> None:
-    """Raise ``ValueError`` when the range table has inverted or overlapping rows."""
-    bad = range_problems(ranges).limit(5).collect()
+    """Raise ``ValueError`` when the range table has inverted or overlapping rows.
+
+    One job that stops at the first offending pair; :func:`range_problems`
+    lists them all.
+    """
+    blocks = range_blocks(ranges, columns=())
+    other = blocks.select("_blk", F.col("_lo").alias("_olo"), F.col("_hi").alias("_ohi"))
+    overlap = blocks.join(other, "_blk").filter(
+        (F.col("_olo") != F.col("_lo")) & (F.col("_olo") <= F.col("_hi")) & (F.col("_ohi") >= F.col("_lo"))
+    ).select(F.col("_lo").alias("ip_start"))
+    inverted = ranges.filter(F.col("ip_start") > F.col("ip_end")).select("ip_start")
+    bad = overlap.unionByName(inverted).limit(5).collect()
     if bad:
-        raise ValueError(f"IP range table has inverted or overlapping ranges, e.g. {bad}")
+        raise ValueError(
+            f"IP range table has inverted or overlapping ranges, e.g. starts {[r[0] for r in bad]}")
 
 
 def with_place(df: DataFrame, ranges: DataFrame, ip_col: str = "ip", default: str = "unknown",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions.events import is_object, parse_event
 from logmill.functions.text import signed_bigint, signed_int
+from logmill.operators.stages import evaluate_once
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def _typed(c: Column, field: Field) -> Column:
 def bind(bodies: DataFrame, kind: EventKind, body_col: str = "body", keep=("request_id",)) -> DataFrame:
     """Bind JSON bodies to the columns of ``kind``; non-object bodies give no row."""
     wires = [f.wire for f in kind.fields] + ["type"]
-    parsed = bodies.select(*keep, parse_event(F.col(body_col), wires).alias("_e"))
+    parsed = evaluate_once(bodies.select(*keep, parse_event(F.col(body_col), wires).alias("_e")))
     return parsed.filter(is_object("_e")).select(
         *keep,
         *[_typed(F.col(f"_e.{f.wire}"), f).alias(f.column) for f in kind.fields],
@@ -110,9 +111,9 @@ def canonical_events(requests: DataFrame, body_col: str = "body",
     One scan and one JSON parse for all three endpoints.
     """
     wires = sorted({f.wire for k in KINDS.values() for f in k.fields} | {"type"})
-    parsed = requests.filter(F.col("endpoint").isin([k.endpoint for k in KINDS.values()])).select(
+    parsed = evaluate_once(requests.filter(F.col("endpoint").isin([k.endpoint for k in KINDS.values()])).select(
         *keep, "endpoint", parse_event(F.col(body_col), wires).alias("_e")
-    ).filter(is_object("_e"))
+    )).filter(is_object("_e"))
     kind = value = None
     for k in KINDS.values():
         typed = [(f.wire, _typed(F.col(f"_e.{f.wire}"), f)) for f in k.fields]

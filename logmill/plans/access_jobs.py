@@ -13,6 +13,7 @@ from logmill.session import prepare, work_path
 from logmill.sources.files import (
     ACCESS_SCHEMA,
     read_access,
+    read_source,
     read_table,
     write_access,
     write_compact,
@@ -30,7 +31,7 @@ def access_facts(lines: DataFrame, ranges: DataFrame, prefix: str = SITE_PREFIX,
 def access_rows(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
     """Access fact of the ``access_lines`` and ``ip_ranges`` tables in ``folder`` (lazy)."""
     prepare(spark)
-    fact = access_facts(read_table(spark, folder, "access_lines"),
+    fact = access_facts(read_source(spark, folder, "access_lines"),
                         read_table(spark, folder, "ip_ranges"), prefix)
     return fact.select(*ACCESS_SCHEMA.fieldNames())
 
@@ -67,7 +68,7 @@ def build_access_fact(spark: SparkSession, folder: str, prefix: str = SITE_PREFI
     """Build and store the access fact from raw lines; return it read back."""
     prepare(spark)
     base = work_path(spark, "access_fact")
-    build_access_fact_job(read_table(spark, folder, "access_lines"),
+    build_access_fact_job(read_source(spark, folder, "access_lines"),
                           read_table(spark, folder, "ip_ranges"),
                           f"{base}/fact", f"{base}/rejects", prefix, compact=True)
     return read_access(spark, f"{base}/fact")
@@ -90,7 +91,7 @@ def format_job(lines: DataFrame, target: str, url_token: int = 11) -> int:
 def format_access_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted rows (time, url, traffic, ip) of raw lines, also written as TSV."""
     prepare(spark)
-    lines = read_table(spark, folder, "access_lines")
+    lines = read_source(spark, folder, "access_lines")
     format_job(lines, work_path(spark, "formatted"))
     return acc.format_raw(lines)
 
@@ -107,7 +108,7 @@ def clean_access_logs(spark: SparkSession, folder: str, prefix: str = SITE_PREFI
     """Clean formatted TSV lines into the stored access fact; return it read back."""
     prepare(spark)
     base = work_path(spark, "clean_access")
-    clean_access_job(read_table(spark, folder, "access_tsv"),
+    clean_access_job(read_source(spark, folder, "access_tsv"),
                      read_table(spark, folder, "ip_ranges"),
                      f"{base}/fact", f"{base}/rejects", prefix)
     return read_access(spark, f"{base}/fact")
@@ -116,13 +117,13 @@ def clean_access_logs(spark: SparkSession, folder: str, prefix: str = SITE_PREFI
 def access_rejects(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
     """Formatted lines that cannot become access rows, with the first failing reason."""
     prepare(spark)
-    return acc.rejected(acc.judge_formatted(read_table(spark, folder, "access_tsv"), prefix))
+    return acc.rejected(acc.judge_formatted(read_source(spark, folder, "access_tsv"), prefix))
 
 
 def parse_access_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted lines as four typed columns."""
     prepare(spark)
-    return acc.parse_formatted(read_table(spark, folder, "access_tsv"))
+    return acc.parse_formatted(read_source(spark, folder, "access_tsv"))
 
 
 def redate_access_logs(spark: SparkSession, folder: str, new_date: str = "2024-03-10",
@@ -130,14 +131,14 @@ def redate_access_logs(spark: SparkSession, folder: str, new_date: str = "2024-0
     """Formatted lines moved to ``new_date``, stored as one compact table and read back."""
     prepare(spark)
     target = work_path(spark, "redated")
-    write_compact(acc.redate(read_table(spark, folder, "access_tsv"), new_date), target, files)
+    write_compact(acc.redate(read_source(spark, folder, "access_tsv"), new_date), target, files)
     return spark.read.parquet(target)
 
 
 def access_city_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """City of the client address of every raw line (``unknown`` when none)."""
     prepare(spark)
-    lines = read_table(spark, folder, "access_lines")
+    lines = read_source(spark, folder, "access_lines")
     ips = lines.select("line_id", F.substring_index("value", " ", 1).alias("ip"))
     return with_city(ips, read_table(spark, folder, "ip_ranges")).select("line_id", "ip", "city")
 

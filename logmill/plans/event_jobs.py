@@ -10,8 +10,9 @@ from logmill.functions.events import archive_parts, is_object, parse_event
 from logmill.functions.text import signed_bigint
 from logmill.operators import events as ev
 from logmill.operators import uploads as up
+from logmill.operators.stages import evaluate_once
 from logmill.session import prepare
-from logmill.sources.files import read_table
+from logmill.sources.files import read_source, read_table
 
 # Datetime patterns of the labelling jobs when the caller gives none.
 LABEL_FORMAT = "yyyy-MM-dd HH:mm"
@@ -21,7 +22,7 @@ ACCESS_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, folder, "app_messages")
+    return read_source(spark, folder, "app_messages")
 
 
 def _launches(spark: SparkSession, folder: str, keep=()) -> DataFrame:
@@ -64,7 +65,7 @@ def filter_valid_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, folder, "upload_requests")
+    return read_source(spark, folder, "upload_requests")
 
 
 def parse_startup_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +131,7 @@ def access_period_starts(spark: SparkSession, folder: str, pattern: str = ACCESS
                          n: int = 1) -> DataFrame:
     """Period starts of the text time of formatted log lines, read with ``pattern``."""
     prepare(spark)
-    lines = read_table(spark, folder, "access_tsv")
+    lines = read_source(spark, folder, "access_tsv")
     time = F.substring_index("value", "\t", 1)
     return lines.select(time.alias("time")).select(
         "time",
@@ -141,8 +142,8 @@ def access_period_starts(spark: SparkSession, folder: str, pattern: str = ACCESS
 
 
 def _event_ms(spark: SparkSession, folder: str) -> DataFrame:
-    m = _messages(spark, folder).select("record_id", parse_event(F.col("value"), [
-        "startTimeInMs", "createTimeInMs"]).alias("_e"))
+    m = evaluate_once(_messages(spark, folder).select("record_id", parse_event(F.col("value"), [
+        "startTimeInMs", "createTimeInMs"]).alias("_e")))
     ms = F.coalesce(signed_bigint(F.col("_e.startTimeInMs")), signed_bigint(F.col("_e.createTimeInMs")))
     return m.filter(is_object("_e")).select("record_id", ms.alias("event_ms")).filter(
         F.col("event_ms").isNotNull())

@@ -18,7 +18,7 @@ from logmill.operators import reports as rep
 from logmill.operators.geo import with_place
 from logmill.plans.access_jobs import access_rows, stored_access
 from logmill.session import prepare, work_path
-from logmill.sources.files import read_table, replace_partitions
+from logmill.sources.files import read_source, read_table, replace_partitions
 from logmill.sources.jdbc import read_jdbc, replace_days_jdbc
 
 # The report day used when a caller gives none, and the content type reported.
@@ -135,7 +135,7 @@ def top_client_addresses(spark: SparkSession, folder: str, n: int = 10) -> DataF
 def province_daily_traffic(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
     """Hits and traffic per day, province and network provider of the client."""
     prepare(spark)
-    kept = acc.kept(acc.judge_raw(read_table(spark, folder, "access_lines").select("value"), prefix))
+    kept = acc.kept(acc.judge_raw(read_source(spark, folder, "access_lines").select("value"), prefix))
     placed = with_place(kept, read_table(spark, folder, "ip_ranges"),
                         columns=("city", "province", "isp"))
     return rep.province_daily_traffic(placed)
@@ -144,13 +144,13 @@ def province_daily_traffic(spark: SparkSession, folder: str, prefix: str = SITE_
 def duplicate_access_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines that occur more than once."""
     prepare(spark)
-    return rep.duplicate_lines(read_table(spark, folder, "access_lines"))
+    return rep.duplicate_lines(read_source(spark, folder, "access_lines"))
 
 
 def reject_reasons_daily(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
     """Rejected raw lines per log-file day and reason."""
     prepare(spark)
-    judged = acc.judge_raw(read_table(spark, folder, "access_lines"), prefix, keep=("log_file",))
+    judged = acc.judge_raw(read_source(spark, folder, "access_lines"), prefix, keep=("log_file",))
     return rep.reject_reasons_daily(acc.rejected(judged, keep=("log_file",)))
 
 

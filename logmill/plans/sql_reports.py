@@ -15,7 +15,7 @@ from logmill.operators import events as ev
 from logmill.plans.access_jobs import access_rows
 from logmill.plans.report_jobs import REPORT_DAY
 from logmill.session import prepare
-from logmill.sources.files import read_table
+from logmill.sources.files import read_source, read_table
 
 # Hits per day and video, most viewed first.
 DAILY_VIEWS_SQL = """
@@ -85,5 +85,5 @@ def sql_calendar_rollup(spark: SparkSession, folder: str, view: str = "launches"
     """Launches per week and city, grouped in SQL with the registered calendar functions."""
     prepare(spark)
     register_calendar_functions(spark)
-    ev.launches(read_table(spark, folder, "app_messages"), keep=()).createOrReplaceTempView(view)
+    ev.launches(read_source(spark, folder, "app_messages"), keep=()).createOrReplaceTempView(view)
     return spark.sql(WEEKLY_CITY_LAUNCHES_SQL, args={"view": view})
