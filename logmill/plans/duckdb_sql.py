@@ -528,6 +528,8 @@ ORACLES = {
     "top_content_by_views": TOP_BY_VIEWS_SQL,
     "top_content_by_traffic": TOP_BY_TRAFFIC_SQL,
     "sql_content_reports": CITY_TOP_CONTENT_SQL,
+    "sql_views_report": TOP_BY_VIEWS_SQL,
+    "sql_traffic_report": TOP_BY_TRAFFIC_SQL,
     "export_city_top_to_database": EXPORTED_CITY_TOP_SQL,
     "city_daily_hits": CITY_DAILY_HITS_SQL,
     "content_type_mix": CONTENT_TYPE_MIX_SQL,

@@ -81,6 +81,16 @@ def sql_content_reports(spark: SparkSession, folder: str, day: str = REPORT_DAY,
     return report_sql(access_rows(spark, folder), "city_top", day=day, n=n)
 
 
+def sql_views_report(spark: SparkSession, folder: str, day: str = REPORT_DAY) -> DataFrame:
+    """Hits per video on ``day``, run as SQL with bound parameters, most viewed first."""
+    return report_sql(access_rows(spark, folder), "views", day=day)
+
+
+def sql_traffic_report(spark: SparkSession, folder: str, day: str = REPORT_DAY) -> DataFrame:
+    """Traffic per video on ``day``, run as SQL with bound parameters, largest first."""
+    return report_sql(access_rows(spark, folder), "traffic", day=day)
+
+
 def sql_calendar_rollup(spark: SparkSession, folder: str, view: str = "launches") -> DataFrame:
     """Launches per week and city, grouped in SQL with the registered calendar functions."""
     prepare(spark)
