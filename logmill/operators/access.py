@@ -70,8 +70,13 @@ def _judge(time: Column, url: Column, traffic_text: Column, too_few: Column, bad
 
 
 def judge_raw(lines: DataFrame, prefix: str = SITE_PREFIX, url_token: int = 11,
-              keep: tuple[str, ...] = ()) -> DataFrame:
-    """Raw lines with their reason (NULL when usable) and the fact columns but ``city``."""
+              keep: tuple[str, ...] = (), with_value: bool = True) -> DataFrame:
+    """Raw lines with their reason (NULL when usable) and the fact columns but ``city``.
+
+    ``with_value=False`` leaves the line itself out, for callers that only
+    keep the usable rows.
+    """
+    value = ("value",) if with_value else ()
     tok = raw_tokens()
     tokens = lines.select(*keep, "value", tok.alias("_tok"))
     time = log_time(F.concat_ws(" ", F.get("_tok", 3), F.get("_tok", 4)))
@@ -82,7 +87,7 @@ def judge_raw(lines: DataFrame, prefix: str = SITE_PREFIX, url_token: int = 11,
     return evaluate_once(
         tokens.select(
             *keep,
-            "value",
+            *value,
             too_few.alias("_too_few"),
             F.when(~too_few, time).alias("time"),
             url.alias("url"),
@@ -90,7 +95,7 @@ def judge_raw(lines: DataFrame, prefix: str = SITE_PREFIX, url_token: int = 11,
             F.get("_tok", 0).alias("ip"),
         )
         .select(
-            *keep, "value", reason.alias("reason"), "url",
+            *keep, *value, reason.alias("reason"), "url",
             content["cms_type"].alias("cms_type"), content["cms_id"].alias("cms_id"),
             traffic.alias("traffic"), "ip", "time", day_key(F.col("time")).alias("day"),
         )

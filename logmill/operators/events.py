@@ -36,9 +36,14 @@ def _field(name: str):
     return F.col(f"_e.{name}")
 
 
-def with_event(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_e``, the parsed event (text fields), to messages; each is parsed once."""
-    return evaluate_once(messages.withColumn("_e", parse_event(F.col(value_col))))
+def with_event(messages: DataFrame, value_col: str = "value", keep=None) -> DataFrame:
+    """``keep`` columns plus ``_e``, the parsed event (text fields); each value is parsed once.
+
+    Only the kept columns pass the parse, so the scan still reads just them
+    and the value.
+    """
+    keep = [c for c in messages.columns if c != "_e"] if keep is None else list(keep)
+    return evaluate_once(messages.select(*keep, parse_event(F.col(value_col)).alias("_e")))
 
 
 def launches(messages: DataFrame, value_col: str = "value", keep=None) -> DataFrame:
@@ -47,7 +52,7 @@ def launches(messages: DataFrame, value_col: str = "value", keep=None) -> DataFr
     ``keep`` lists message columns to carry along (default: all of them).
     """
     keep = list(messages.columns) if keep is None else list(keep)
-    parsed = with_event(messages.filter(F.col(value_col).contains(STARTUP_MARK)), value_col)
+    parsed = with_event(messages.filter(F.col(value_col).contains(STARTUP_MARK)), value_col, keep)
     start = signed_bigint(F.col("_e.startTimeInMs"))
     return (
         parsed.filter(is_object("_e"))
@@ -80,7 +85,7 @@ def launch_counts(launch_rows: DataFrame) -> DataFrame:
 def page_visits(messages: DataFrame, value_col: str = "value", keep=None) -> DataFrame:
     """Page-visit events (``type`` 1); missing numbers are 0."""
     keep = list(messages.columns) if keep is None else list(keep)
-    parsed = with_event(messages, value_col)
+    parsed = with_event(messages, value_col, keep)
     created = F.coalesce(signed_bigint(_field("createTimeInMs")), F.lit(0).cast("bigint"))
     return parsed.filter(is_object("_e") & (_field("type") == "1")).select(
         *keep,
@@ -98,7 +103,7 @@ def page_visits(messages: DataFrame, value_col: str = "value", keep=None) -> Dat
 def errors(messages: DataFrame, value_col: str = "value", keep=None) -> DataFrame:
     """Error events (``type`` 2) with a numeric ``createTimeInMs``."""
     keep = list(messages.columns) if keep is None else list(keep)
-    parsed = with_event(messages, value_col)
+    parsed = with_event(messages, value_col, keep)
     created = signed_bigint(_field("createTimeInMs"))
     return (
         parsed.filter(is_object("_e") & (_field("type") == "2"))

@@ -24,7 +24,7 @@ from logmill.sources.files import (
 def access_facts(lines: DataFrame, ranges: DataFrame, prefix: str = SITE_PREFIX,
                  places=("city",)) -> DataFrame:
     """The access fact of raw log lines: usable lines, enriched with their place."""
-    kept = acc.kept(acc.judge_raw(lines.select("value"), prefix))
+    kept = acc.kept(acc.judge_raw(lines.select("value"), prefix, with_value=False))
     return with_place(kept, ranges, columns=places)
 
 

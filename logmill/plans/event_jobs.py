@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.calendar import day_begin, format_time, format_week, month_begin, week_begin
@@ -88,31 +88,27 @@ def canonical_event_json(spark: SparkSession, folder: str) -> DataFrame:
 def upload_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, unusable bodies and retried bodies per arrival day and endpoint.
 
-    A retry repeats the endpoint and body of an earlier request.  Requests
-    are first counted per (endpoint, body, day) -- a partial aggregate, so a
-    body repeated millions of times costs one row per task -- and only the
-    day holding the body's first request gives one of its rows back.
+    A retry repeats the endpoint and body of an earlier request.  One scan and
+    one aggregation per (endpoint, body, day) -- partial, so a body repeated
+    millions of times costs one row per task -- then a window over each
+    body's few day rows finds the day of its first request, which alone gives
+    one request back; everything else is a small final sum.
     """
     req = _uploads(spark, folder)
     day = F.date_format("received_ts", "yyyy-MM-dd")
     per_body = req.groupBy("endpoint", "body", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.min("request_id").alias("first_id")
     )
-    first = per_body.groupBy("endpoint", "body").agg(F.min("first_id").alias("body_first"))
-    repeats = (
-        per_body.join(first, ["endpoint", "body"])
-        .select("day", "endpoint",
-                (F.col("n") - F.when(F.col("first_id") == F.col("body_first"), 1).otherwise(0))
-                .alias("repeats"))
-        .groupBy("day", "endpoint").agg(F.sum("repeats").alias("repeats"))
-    )
-    totals = req.groupBy(day.alias("day"), "endpoint").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(~is_object(parse_event(F.col("body"), ["type"]))).alias("bad_bodies"),
-    )
-    return totals.join(repeats, ["day", "endpoint"], "left").select(
-        "day", "endpoint", "requests", "bad_bodies",
-        F.coalesce(F.col("repeats"), F.lit(0).cast("bigint")).alias("repeats"),
+    first_day = Window.partitionBy("endpoint", "body").orderBy("first_id")
+    bad = ~is_object(parse_event(F.col("body"), ["type"]))
+    return (
+        per_body.withColumn("_first", F.row_number().over(first_day) == 1)
+        .groupBy("day", "endpoint")
+        .agg(
+            F.sum("n").alias("requests"),
+            F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("bad_bodies"),
+            F.sum(F.col("n") - F.when(F.col("_first"), 1).otherwise(0)).alias("repeats"),
+        )
     )
 
 
@@ -226,21 +222,18 @@ def late_launch_events(spark: SparkSession, folder: str) -> DataFrame:
 def launch_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     """Launches per day and city beside the same city's launches the day before.
 
-    Each day's counts are re-keyed to the next day with a one-day offset of
-    the day start and joined back; the counts are one row per (day, city),
-    so the join is small whatever the number of launches.
+    The previous day is a one-day ``RANGE`` frame over the day starts of each
+    city's daily counts: exactly one day back, NULL (read as 0) when that day
+    had none.  The counts are one row per (day, city), so the window is small
+    whatever the number of launches.
     """
-    counts = _launches(spark, folder).groupBy("date", "city").agg(F.count(F.lit(1)).alias("launches"))
-    today = counts.select(day_begin(F.col("date")).alias("day_begin"), "city", "launches")
-    before = counts.select(day_begin(F.col("date"), 1).alias("_next"), F.col("city").alias("_city"),
-                           F.col("launches").alias("_prev"))
-    joined = today.join(
-        before,
-        (F.col("day_begin") == F.col("_next")) & F.col("city").eqNullSafe(F.col("_city")),
-        "left",
-    )
-    return joined.select("day_begin", "city", "launches",
-                         F.coalesce(F.col("_prev"), F.lit(0).cast("bigint")).alias("prev_launches"))
+    counts = _launches(spark, folder).groupBy(day_begin(F.col("date")).alias("day_begin"), "city").agg(
+        F.count(F.lit(1)).alias("launches"))
+    day_ms = 86_400_000
+    previous = Window.partitionBy("city").orderBy("day_begin").rangeBetween(-day_ms, -day_ms)
+    return counts.select("day_begin", "city", "launches",
+                         F.coalesce(F.sum("launches").over(previous), F.lit(0)).cast("bigint")
+                         .alias("prev_launches"))
 
 
 def archive_minute_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,7 +135,8 @@ def top_client_addresses(spark: SparkSession, folder: str, n: int = 10) -> DataF
 def province_daily_traffic(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
     """Hits and traffic per day, province and network provider of the client."""
     prepare(spark)
-    kept = acc.kept(acc.judge_raw(read_source(spark, folder, "access_lines").select("value"), prefix))
+    lines = read_source(spark, folder, "access_lines").select("value")
+    kept = acc.kept(acc.judge_raw(lines, prefix, with_value=False))
     placed = with_place(kept, read_table(spark, folder, "ip_ranges"),
                         columns=("city", "province", "isp"))
     return rep.province_daily_traffic(placed)
