@@ -74,13 +74,14 @@ def write_access(df: DataFrame, path: str, codec: str | None = None, compact: bo
     """Write the access fact as Parquet partitioned by ``day``.
 
     ``dynamic`` replaces only the days present in ``df``; otherwise the whole
-    target is replaced.  ``compact`` clusters rows by day first, so each day is
-    written by as few tasks as its size allows (a skewed day is split by
-    adaptive execution rather than landing in one task).
+    target is replaced.  ``compact`` rebalances rows by day first: adaptive
+    execution gives a small day one task (one file) and splits a large day
+    into tasks of the advisory partition size, so no day is written by a
+    single task however big it is.
     """
     out = df.select(*ACCESS_SCHEMA.fieldNames())
     if compact:
-        out = out.repartition("day")
+        out = out.hint("rebalance", "day")
     w = out.write.mode("overwrite").partitionBy("day")
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
