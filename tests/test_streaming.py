@@ -115,3 +115,22 @@ def test_watermark_drops_too_late_launches(spark, scratch):
 
 def test_intake_cap_for_a_per_partition_rate():
     assert max_offsets_per_trigger(100, 12, 10) == 12000
+
+
+def test_compaction_keeps_every_total(spark, scratch):
+    target = f"{scratch}/counters"
+    write = counters._upsert(target)
+
+    def rows(*r):
+        return spark.createDataFrame(list(r), counters.LAUNCH_SCHEMA)
+
+    write(rows(("d", "A", "d_A", 1), ("d", "B", "d_B", 1)), 0)
+    write(rows(("d", "A", "d_A", 2)), 1)
+    keys, schema = ["row_key"], counters.LAUNCH_SCHEMA
+    assert counters.compact_totals(spark, target, keys, schema) == 1
+    write(rows(("d", "B", "d_B", 5)), 2)
+    got = {r["row_key"]: r["user_num"] for r in counters.read_launch_counters(spark, target).collect()}
+    assert got == {"d_A": 2, "d_B": 5}
+    assert counters.compact_totals(spark, target, keys, schema) == 2
+    got = {r["row_key"]: r["user_num"] for r in counters.read_launch_counters(spark, target).collect()}
+    assert got == {"d_A": 2, "d_B": 5}
