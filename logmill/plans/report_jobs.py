@@ -30,6 +30,8 @@ VIEWS_TABLE = "day_video_access_topn_stat"
 CITY_TABLE = "day_video_city_access_topn_stat"
 TRAFFIC_TABLE = "day_video_traffics_topn_stat"
 CITY_COLUMNS = ["day", "cms_id", "city", "times", "times_rank"]
+# Column types for databases whose default text type cannot be compared.
+JDBC_COLUMN_TYPES = "day VARCHAR(8)"
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -171,15 +173,17 @@ def _report_rows(views: DataFrame, traffic: DataFrame, city: DataFrame) -> DataF
     )
 
 
-def run_reports(access: DataFrame, target: str, day: str | None = None, cms_type: str = VIDEO,
-                n: int = 3) -> list[str]:
+def run_reports(access: DataFrame, target: str | None, day: str | None = None, cms_type: str = VIDEO,
+                n: int = 3, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> list[str]:
     """Compute the views, traffic and city top-``n`` reports and publish them.
 
     With ``day`` the city ranking is per day and exactly that day is replaced
     in each report table (an empty result still clears it); without it,
     (day, item) pairs compete within a city and every day written is
     replaced.  The filtered input is persisted so the three reports share one
-    scan.  Tables are Parquet under ``target``, partitioned by day.
+    scan.  Tables are Parquet under ``target``, partitioned by day, and with
+    ``jdbc_url`` also SQL tables of the same names, each day replaced in one
+    transaction with batched inserts.
     """
     content = rep.select_content(access, cms_type, day).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -187,9 +191,15 @@ def run_reports(access: DataFrame, target: str, day: str | None = None, cms_type
         traffic = rep.traffic(content)
         city = rep.city_top(content, n, per_day=day is not None).select(*CITY_COLUMNS)
         cleared = [day] if day is not None else None
-        for name, df in ((VIEWS_TABLE, views), (TRAFFIC_TABLE, traffic), (CITY_TABLE, city)):
-            replace_partitions(df, f"{target}/{name}", "day", cleared)
-        return [VIEWS_TABLE, TRAFFIC_TABLE, CITY_TABLE]
+        tables = ((VIEWS_TABLE, views), (TRAFFIC_TABLE, traffic), (CITY_TABLE, city))
+        for name, df in tables:
+            if target is not None:
+                replace_partitions(df, f"{target}/{name}", "day", cleared)
+            if jdbc_url is not None:
+                days = cleared or [r["day"] for r in df.select("day").distinct().collect()]
+                replace_days_jdbc(df, jdbc_url, name, days, jdbc_properties,
+                                  column_types=JDBC_COLUMN_TYPES)
+        return [name for name, _ in tables]
     finally:
         content.unpersist()
 
@@ -252,7 +262,7 @@ def export_city_top(spark: SparkSession, access: DataFrame, url: str, day: str,
     """Replace ``day`` of the city top-``n`` report in a SQL database table."""
     rows = rep.city_top(rep.select_content(access, VIDEO, day), n).select(*CITY_COLUMNS)
     replace_days_jdbc(rows, url, table, [day], properties,
-                      column_types="day VARCHAR(8), city VARCHAR(512)")
+                      column_types=JDBC_COLUMN_TYPES + ", city VARCHAR(512)")
 
 
 def export_city_top_to_database(spark: SparkSession, folder: str, day: str = REPORT_DAY,

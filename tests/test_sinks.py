@@ -48,3 +48,14 @@ def test_jdbc_day_replacement_is_atomic_and_idempotent(spark):
         replace_days_jdbc(new, url, "topn", ["d2"], props, column_types="day VARCHAR(8), city VARCHAR(64)")
     got = {tuple(r) for r in read_jdbc(spark, url, "topn", props).collect()}
     assert got == {("d1", 1, "A", 3, 1), ("d2", 9, "C", 1, 1)}
+
+
+def test_reports_published_to_a_database_twice_equal_once(spark, data_dir):
+    url = "jdbc:derby:memory:logmill_test_reports;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    access = access_rows(spark, f"{data_dir}/sf0.001")
+    for _ in range(2):
+        run_reports(access, None, "20240311", jdbc_url=url, jdbc_properties=props)
+    views = read_jdbc(spark, url, "day_video_access_topn_stat", props)
+    assert views.count() == views.select("cms_id").distinct().count() > 0
+    assert read_jdbc(spark, url, "day_video_city_access_topn_stat", props).filter(F.col("times_rank") > 3).count() == 0
