@@ -55,7 +55,7 @@ def format_raw(lines: DataFrame, url_token: int = 11, min_tokens: int = RAW_MIN_
     )
 
 
-def _judge(time: Column, url: Column, traffic_text: Column, too_few: Column, bad_time: Column,
+def _judge(url: Column, traffic_text: Column, too_few: Column, bad_time: Column,
            prefix: str) -> tuple[Column, Column, Column]:
     traffic = signed_bigint(traffic_text)
     content = content_of(url, prefix)
@@ -82,8 +82,8 @@ def judge_raw(lines: DataFrame, prefix: str = SITE_PREFIX, url_token: int = 11,
     time = log_time(F.concat_ws(" ", F.get("_tok", 3), F.get("_tok", 4)))
     url = F.replace(F.get("_tok", url_token), F.lit('"'), F.lit(""))
     too_few = F.size("_tok") < RAW_MIN_TOKENS
-    reason, traffic, content = _judge(F.col("time"), F.col("url"), F.col("_traffic_text"),
-                                      F.col("_too_few"), F.lit(False), prefix)
+    reason, traffic, content = _judge(F.col("url"), F.col("_traffic_text"), F.col("_too_few"),
+                                      F.lit(False), prefix)
     return evaluate_once(
         tokens.select(
             *keep,
@@ -135,8 +135,8 @@ def judge_formatted(lines: DataFrame, prefix: str = SITE_PREFIX, sep: str = "\t"
         F.get(f, 3).alias("ip"),
     )
     bad_time = F.coalesce(F.length("time") < 10, F.lit(True))
-    reason, traffic, content = _judge(F.col("time"), F.col("url"), F.col("_traffic_text"),
-                                      F.col("_too_few"), bad_time, prefix)
+    reason, traffic, content = _judge(F.col("url"), F.col("_traffic_text"), F.col("_too_few"),
+                                      bad_time, prefix)
     return evaluate_once(fields.select(
         *keep, "value", reason.alias("reason"), "url",
         content["cms_type"].alias("cms_type"), content["cms_id"].alias("cms_id"),

@@ -15,7 +15,7 @@ from logmill.operators import events as ev
 from logmill.plans.access_jobs import access_rows
 from logmill.plans.report_jobs import REPORT_DAY
 from logmill.session import prepare
-from logmill.sources.files import read_source, read_table
+from logmill.sources.files import read_source
 
 # Hits per day and video, most viewed first.
 DAILY_VIEWS_SQL = """

@@ -1,6 +1,5 @@
 """Access-log parsing: formatting, judging and re-dating lines."""
 
-from pyspark.sql import functions as F
 
 from logmill.operators import access as acc
 

@@ -5,7 +5,6 @@ All messages and requests below are made up for the tests.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from logmill.operators import events as ev
 from logmill.streaming import archive, counters, landing
