@@ -505,6 +505,14 @@ SELECT value, {_KIND} AS log_kind, strftime(timezone('UTC', ingest_ts), '%Y%m')
        strftime(timezone('UTC', ingest_ts), '%d') AS day, strftime(timezone('UTC', ingest_ts), '%H%M') AS hm
 FROM msg WHERE value IS NOT NULL AND value <> ''"""
 
+DAILY_ACTIVE_USERS_SQL = f"""WITH {LAUNCH_CTES}
+SELECT date, count(*) AS launches, count(DISTINCT user_id) AS users FROM launches GROUP BY date"""
+
+ARCHIVE_BYTES_SQL = f"""WITH {_MSG}
+SELECT {_KIND} AS log_kind, strftime(timezone('UTC', ingest_ts), '%Y-%m-%d') AS day,
+       count(*) AS messages, CAST(sum(strlen(value)) AS BIGINT) AS bytes
+FROM msg WHERE value IS NOT NULL AND value <> '' GROUP BY 1, 2"""
+
 # Query name -> DuckDB statement of its result.
 ORACLES = {
     "format_access_logs": FORMATTED_ACCESS_LOGS_SQL,
@@ -566,6 +574,8 @@ ORACLES = {
     "late_launch_events": LATE_LAUNCHES_SQL,
     "user_daily_launches": USER_DAILY_LAUNCHES_SQL,
     "launch_day_over_day": LAUNCH_DAY_OVER_DAY_SQL,
+    "daily_active_users": DAILY_ACTIVE_USERS_SQL,
+    "archive_bytes_by_kind": ARCHIVE_BYTES_SQL,
     "live_launch_counts": LIVE_LAUNCH_TOTALS_SQL,
     "resume_launch_counts": LIVE_LAUNCH_TOTALS_SQL,
     "live_error_counts": LIVE_ERROR_TOTALS_SQL,

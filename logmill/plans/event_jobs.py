@@ -241,3 +241,20 @@ def archive_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     routed = ev.route(_messages(spark, folder).select("value", "ingest_ts"))
     return routed.groupBy("log_kind", *archive_parts(F.col("ingest_ts"))).agg(
         F.count(F.lit(1)).alias("messages"))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Launches and exact distinct launching users per day.
+
+    The exact companion of the sketch-based daily users; the distinct count
+    runs as a two-level aggregation, so a very active user is no hot key.
+    """
+    return _launches(spark, folder).groupBy("date").agg(
+        F.count(F.lit(1)).alias("launches"), F.count_distinct("user_id").alias("users"))
+
+
+def archive_bytes_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and bytes the archive receives per kind and arrival day, to size its storage."""
+    routed = ev.route(_messages(spark, folder).select("value", "ingest_ts"))
+    return routed.groupBy("log_kind", F.date_format("ingest_ts", "yyyy-MM-dd").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length("value")).alias("bytes"))
