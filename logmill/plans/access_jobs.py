@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from logmill import SITE_PREFIX
 from logmill.operators import access as acc
@@ -15,7 +14,6 @@ from logmill.sources.files import (
     read_access,
     read_source,
     read_table,
-    write_access,
     write_compact,
     write_tsv,
 )
@@ -36,32 +34,59 @@ def access_rows(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) ->
     return fact.select(*ACCESS_SCHEMA.fieldNames())
 
 
-def store_facts(judged: DataFrame, ranges: DataFrame, fact_path: str, reject_path: str,
-                keep_reject=(), codec: str | None = None, compact: bool = False) -> dict:
-    """Write the fact (partitioned by day) and the rejected lines of a judged frame.
+FACT_STATUS = "fact"
+REJECT_STATUS = "rejects"
 
-    The judged frame is persisted so the input is parsed once for both
-    outputs; the returned counts come from observations of the same writes.
+
+def fact_path(base: str) -> str:
+    """The day-partitioned access fact written by :func:`store_facts` under ``base``."""
+    return f"{base.rstrip('/')}/status={FACT_STATUS}"
+
+
+def reject_path(base: str) -> str:
+    """The quarantined lines written by :func:`store_facts` under ``base``."""
+    return f"{base.rstrip('/')}/status={REJECT_STATUS}"
+
+
+def read_rejects(spark: SparkSession, base: str, keep=()) -> DataFrame:
+    return spark.read.parquet(reject_path(base)).select(*keep, "value", "reason")
+
+
+def store_facts(judged: DataFrame, ranges: DataFrame, base: str, keep_reject=(),
+                codec: str | None = None, compact: bool = False) -> dict:
+    """Write the fact and the rejected lines of a judged frame in one pass.
+
+    Rows land under ``base`` partitioned by ``status`` and ``day``: usable
+    rows, enriched with their city, form the day-partitioned fact at
+    :func:`fact_path`; rejected lines with their reason sit beside it at
+    :func:`reject_path`.  One scan, one parse and one write, with nothing
+    cached: the counts come from observing that write.
     """
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept_obs, rej_obs = Observation("kept"), Observation("rejected")
-        fact = with_city(acc.kept(judged), ranges).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-        write_access(fact, fact_path, codec=codec, compact=compact)
-        rejects = acc.rejected(judged, keep_reject).observe(rej_obs, F.count(F.lit(1)).alias("n"))
-        rejects.write.mode("overwrite").parquet(reject_path)
-        return {"kept": kept_obs.get["n"], "rejected": rej_obs.get["n"]}
-    finally:
-        judged.unpersist()
-
-
-def build_access_fact_job(lines: DataFrame, ranges: DataFrame, fact_path: str, reject_path: str,
+    obs = Observation("stored")
+    usable = F.col("reason").isNull()
+    rows = with_city(judged, ranges).select(
+        *keep_reject,
+        *[F.when(usable, F.col(c)).alias(c) if c == "city" else F.col(c) for c in ACCESS_SCHEMA.fieldNames()],
+        F.when(~usable, F.col("value")).alias("value"),
+        "reason",
+        F.when(usable, F.lit(FACT_STATUS)).otherwise(F.lit(REJECT_STATUS)).alias("status"),
+    ).observe(obs, F.count_if(usable).alias("kept"), F.count_if(~usable).alias("rejected"))
+    if compact:
+        rows = rows.hint("rebalance", "status", "day")
+    w = rows.write.mode("overwrite").partitionBy("status", "day")
+    if codec:
+        w = w.option("compression", codec)
+    w.parquet(base)
+    return {"kept": obs.get["kept"], "rejected": obs.get["rejected"]}
+
+
+def build_access_fact_job(lines: DataFrame, ranges: DataFrame, base: str,
                           prefix: str = SITE_PREFIX, codec: str | None = None,
                           compact: bool = False) -> dict:
     """Raw log lines to the day-partitioned access fact plus quarantined lines."""
     keep = tuple(c for c in ("line_id", "log_file") if c in lines.columns)
     judged = acc.judge_raw(lines, prefix, keep=keep)
-    return store_facts(judged, ranges, fact_path, reject_path, keep, codec, compact)
+    return store_facts(judged, ranges, base, keep, codec, compact)
 
 
 def build_access_fact(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
@@ -69,9 +94,8 @@ def build_access_fact(spark: SparkSession, folder: str, prefix: str = SITE_PREFI
     prepare(spark)
     base = work_path(spark, "access_fact")
     build_access_fact_job(read_source(spark, folder, "access_lines"),
-                          read_table(spark, folder, "ip_ranges"),
-                          f"{base}/fact", f"{base}/rejects", prefix)
-    return read_access(spark, f"{base}/fact")
+                          read_table(spark, folder, "ip_ranges"), base, prefix)
+    return read_access(spark, fact_path(base))
 
 
 def stored_access(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
@@ -96,12 +120,11 @@ def format_access_logs(spark: SparkSession, folder: str) -> DataFrame:
     return acc.format_raw(lines)
 
 
-def clean_access_job(lines: DataFrame, ranges: DataFrame, fact_path: str, reject_path: str,
+def clean_access_job(lines: DataFrame, ranges: DataFrame, base: str,
                      prefix: str = SITE_PREFIX, sep: str = "\t") -> dict:
     """Formatted lines to the day-partitioned fact plus rejected lines with reasons."""
     keep = tuple(c for c in ("log_file",) if c in lines.columns)
-    return store_facts(acc.judge_formatted(lines, prefix, sep, keep=keep), ranges, fact_path,
-                       reject_path, keep)
+    return store_facts(acc.judge_formatted(lines, prefix, sep, keep=keep), ranges, base, keep)
 
 
 def clean_access_logs(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
@@ -109,9 +132,8 @@ def clean_access_logs(spark: SparkSession, folder: str, prefix: str = SITE_PREFI
     prepare(spark)
     base = work_path(spark, "clean_access")
     clean_access_job(read_source(spark, folder, "access_tsv"),
-                     read_table(spark, folder, "ip_ranges"),
-                     f"{base}/fact", f"{base}/rejects", prefix)
-    return read_access(spark, f"{base}/fact")
+                     read_table(spark, folder, "ip_ranges"), base, prefix)
+    return read_access(spark, fact_path(base))
 
 
 def access_rejects(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
