@@ -25,25 +25,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+# Unique id column of each large source table, used to spread its rows.
+SOURCE_KEYS = {"access_lines": "line_id", "app_messages": "record_id", "upload_requests": "request_id"}
+
+
+def balanced(df: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
 
     A scan is as parallel as its input splits.  Many files or row groups give
     many tasks and nothing changes here; an input of a few large, unsplittable
     chunks (one row group, a gzip log) would leave one task to parse
-    everything, so such a scan is redistributed round-robin first.  Spark
-    sorts rows before a round-robin split, so a retried task after a lost
-    executor gets the same rows.
+    everything, so such a scan is redistributed first: by the hash of a
+    unique ``key`` when there is one, else round-robin (which Spark sorts
+    first).  Either way a task retried after a lost executor gets the same
+    rows, and no single value can pile up in one task.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A large source table of ``folder``, spread over the cluster (see :func:`balanced`)."""
-    return balanced(read_table(spark, folder, name))
+    return balanced(read_table(spark, folder, name), SOURCE_KEYS.get(name))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
