@@ -42,17 +42,17 @@ def format_raw(lines: DataFrame, url_token: int = 11, min_tokens: int = RAW_MIN_
     columns to carry along.
     """
     tok = raw_tokens()
-    return (
-        lines.select(*keep, tok.alias("_tok"))
-        .filter(F.size("_tok") >= min_tokens)
-        .select(
+    rows = evaluate_once(
+        lines.select(*keep, tok.alias("_tok")).select(
             *keep,
+            (F.size("_tok") >= min_tokens).alias("_enough"),
             log_time(F.concat_ws(" ", F.get("_tok", 3), F.get("_tok", 4))).alias("time"),
             F.replace(F.get("_tok", url_token), F.lit('"'), F.lit("")).alias("url"),
             F.get("_tok", 9).alias("traffic"),
             F.get("_tok", 0).alias("ip"),
         )
     )
+    return rows.filter("_enough").drop("_enough")
 
 
 def _judge(url: Column, traffic_text: Column, too_few: Column, bad_time: Column,
@@ -162,15 +162,15 @@ def redate(lines: DataFrame, new_date: str, sep: str = "\t") -> DataFrame:
     with fewer than four fields give no row.
     """
     f = F.split(F.col("value"), sep, -1)
-    return (
-        lines.select(f.alias("_f"))
-        .filter(F.size("_f") >= TSV_FIELDS)
-        .select(
-            F.when(F.size(F.split(F.get("_f", 0), " ", -1)) >= 2,
-                   F.concat(F.lit(new_date + " "), F.get(F.split(F.get("_f", 0), " ", -1), 1)))
+    time_parts = F.split(F.get("_f", 0), " ", -1)
+    rows = evaluate_once(
+        lines.select(f.alias("_f")).select(
+            (F.size("_f") >= TSV_FIELDS).alias("_enough"),
+            F.when(F.size(time_parts) >= 2, F.concat(F.lit(new_date + " "), F.get(time_parts, 1)))
             .alias("date"),
             F.get("_f", 1).alias("url"),
             signed_bigint(F.get("_f", 2)).alias("traffic"),
             F.get("_f", 3).alias("ip"),
         )
     )
+    return rows.filter("_enough").drop("_enough")

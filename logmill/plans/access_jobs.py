@@ -104,12 +104,16 @@ def stored_access(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -
 
 
 def format_job(lines: DataFrame, target: str, url_token: int = 11) -> int:
-    """Write formatted rows of raw lines as TSV; return the lines left out (too few tokens)."""
-    obs = Observation("format")
-    tok = acc.raw_tokens()
-    observed = lines.observe(obs, F.count_if(F.size(tok) < acc.RAW_MIN_TOKENS).alias("short"))
-    write_tsv(acc.format_raw(observed, url_token), target)
-    return obs.get["short"]
+    """Write formatted rows of raw lines as TSV; return the lines left out (too few tokens).
+
+    The count is the difference of the rows observed going into and out of
+    the same write, so no line is split twice.
+    """
+    seen, written = Observation("lines"), Observation("formatted")
+    observed = lines.observe(seen, F.count(F.lit(1)).alias("n"))
+    formatted = acc.format_raw(observed, url_token).observe(written, F.count(F.lit(1)).alias("n"))
+    write_tsv(formatted, target)
+    return seen.get["n"] - written.get["n"]
 
 
 def format_access_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,3 +31,14 @@ def test_formatted_lines_split_into_fact_and_rejects(spark, data_dir, scratch):
     counts = clean_access_job(tsv, spark.read.parquet(f"{folder}/ip_ranges.parquet"), scratch)
     assert counts["kept"] + counts["rejected"] == tsv.count()
     assert read_access(spark, fact_path(scratch)).count() == counts["kept"]
+
+
+def test_format_job_reports_short_lines(spark, scratch):
+    from logmill.plans.access_jobs import format_job
+
+    # A made-up log line and three short ones.
+    line = ('10.0.0.1 - - [11/Mar/2024:10:00:00 +0800] "GET /x HTTP/1.1" 200 5 h '
+            '"http://www.learnhub.example/video/1" "agent"')
+    df = spark.createDataFrame([(line,), ("a b",), ("",), (line,), ("x " * 5,)], "value string")
+    assert format_job(df, f"{scratch}/tsv") == 3
+    assert spark.read.text(f"{scratch}/tsv").count() == 2
