@@ -42,3 +42,22 @@ def test_format_job_reports_short_lines(spark, scratch):
     df = spark.createDataFrame([(line,), ("a b",), ("",), (line,), ("x " * 5,)], "value string")
     assert format_job(df, f"{scratch}/tsv") == 3
     assert spark.read.text(f"{scratch}/tsv").count() == 2
+
+
+def test_log_lines_from_a_file_a_folder_or_a_glob(spark, scratch):
+    from logmill.operators.access import format_raw
+    from logmill.sources.files import read_lines
+
+    # Made-up log lines written as two text files.
+    line = ('10.0.0.{i} - - [11/Mar/2024:10:00:0{i} +0000] "GET /x HTTP/1.1" 200 5 h '
+            '"http://www.learnhub.example/video/{i}" "agent"')
+    import os
+
+    os.makedirs(f"{scratch}/logs")
+    for day, ids in (("20240311", (1, 2)), ("20240312", (3,))):
+        with open(f"{scratch}/logs/access-{day}.log", "w") as out:
+            out.write("\n".join(line.format(i=i) for i in ids) + "\n")
+    assert read_lines(spark, f"{scratch}/logs").count() == 3
+    assert read_lines(spark, f"{scratch}/logs/access-20240311.log").count() == 2
+    rows = format_raw(read_lines(spark, f"{scratch}/logs/access-202403*.log")).collect()
+    assert sorted(r["ip"] for r in rows) == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
