@@ -1,5 +1,7 @@
 """Storing the access fact: one pass, nothing lost."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from logmill.plans.access_jobs import (
@@ -51,8 +53,6 @@ def test_log_lines_from_a_file_a_folder_or_a_glob(spark, scratch):
     # Made-up log lines written as two text files.
     line = ('10.0.0.{i} - - [11/Mar/2024:10:00:0{i} +0000] "GET /x HTTP/1.1" 200 5 h '
             '"http://www.learnhub.example/video/{i}" "agent"')
-    import os
-
     os.makedirs(f"{scratch}/logs")
     for day, ids in (("20240311", (1, 2)), ("20240312", (3,))):
         with open(f"{scratch}/logs/access-{day}.log", "w") as out:

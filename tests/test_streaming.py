@@ -133,3 +133,22 @@ def test_compaction_keeps_every_total(spark, scratch):
     assert counters.compact_totals(spark, target, keys, schema) == 2
     got = {r["row_key"]: r["user_num"] for r in counters.read_launch_counters(spark, target).collect()}
     assert got == {"d_A": 2, "d_B": 5}
+
+
+def test_launch_counters_in_a_sql_table(spark, scratch):
+    from logmill.sources.jdbc import read_jdbc
+
+    url = "jdbc:derby:memory:logmill_test_counters;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    topic, ckpt = f"{scratch}/topic", f"{scratch}/ckpt"
+    # Only key columns need a comparable type; Derby stores NULL text as CLOB.
+    types = "date VARCHAR(10), row_key VARCHAR(80)"
+    publish(spark, topic, messages(spark, 0, [launch(1, "A"), launch(2, None)]))
+    for extra in ([launch(3, "A")], [launch(4, "B"), launch(5, None)]):
+        run(counters.write_totals_jdbc(counters.launch_totals(stream(spark, topic)), url, "launch_counters",
+                                       ["row_key"], ckpt, props, column_types=types))
+        publish(spark, topic, messages(spark, 100 + len(extra), extra))
+    run(counters.write_totals_jdbc(counters.launch_totals(stream(spark, topic)), url, "launch_counters",
+                                   ["row_key"], ckpt, props, column_types=types))
+    got = {r["row_key"]: r["user_num"] for r in read_jdbc(spark, url, "launch_counters", props).collect()}
+    assert got == {"2024-03-03_A": 2, "2024-03-03_null": 2, "2024-03-03_B": 1}
