@@ -138,15 +138,25 @@ def unknown_city_share(access: DataFrame, unknown: str = "unknown") -> DataFrame
     )
 
 
-def approx_visitors(content: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = 14) -> Column:
+    """Estimated distinct non-null values of ``col`` from a DataSketches HLL sketch.
+
+    The sketch holds exact hashes while a group is small and switches to 2^lg_k
+    registers only when it grows (relative standard error about
+    1.04 / sqrt(2^lg_k), 0.8 % at the default), so millions of small groups
+    stay cheap to shuffle and large ones stay bounded.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_visitors(content: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact hits and estimated distinct client addresses per day and item.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; its sketches merge
-    map-side, so a hot item costs no more than any other.
+    Sketches merge map-side, so a hot item costs no more than any other.
     """
     return content.groupBy("day", "cms_id").agg(
         F.count(F.lit(1)).alias("hits"),
-        F.approx_count_distinct("ip", rsd).alias("visitors"),
+        approx_distinct("ip", lg_k).alias("visitors"),
     )
 
 

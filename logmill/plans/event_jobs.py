@@ -10,6 +10,7 @@ from logmill.functions.events import archive_parts, is_object, parse_event
 from logmill.functions.text import signed_bigint
 from logmill.operators import events as ev
 from logmill.operators import uploads as up
+from logmill.operators.reports import approx_distinct
 from logmill.operators.stages import evaluate_once
 from logmill.session import prepare
 from logmill.sources.files import read_source, read_table
@@ -190,10 +191,10 @@ def active_time_by_city(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("launches"), F.sum("active_time_in_ms").alias("active_ms"))
 
 
-def approx_daily_users(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Exact launches and estimated distinct users per day and city (HyperLogLog++)."""
+def approx_daily_users(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """Exact launches and estimated distinct users per day and city (HLL sketches)."""
     return _launches(spark, folder).groupBy("date", "city").agg(
-        F.count(F.lit(1)).alias("launches"), F.approx_count_distinct("user_id", rsd).alias("users"))
+        F.count(F.lit(1)).alias("launches"), approx_distinct("user_id", lg_k).alias("users"))
 
 
 def user_daily_launches(spark: SparkSession, folder: str) -> DataFrame:
