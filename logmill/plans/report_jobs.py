@@ -179,8 +179,8 @@ def run_reports(access: DataFrame, target: str | None, day: str | None = None, c
 
     With ``day`` the city ranking is per day and exactly that day is replaced
     in each report table (an empty result still clears it); without it,
-    (day, item) pairs compete within a city and every day written is
-    replaced.  The filtered input is persisted so the three reports share one
+    (day, item) pairs compete within a city and every day of the input is
+    replaced in all three tables.  The filtered input is persisted so the three reports share one
     scan.  Tables are Parquet under ``target``, partitioned by day, and with
     ``jdbc_url`` also SQL tables of the same names, each day replaced in one
     transaction with batched inserts.
@@ -190,14 +190,19 @@ def run_reports(access: DataFrame, target: str | None, day: str | None = None, c
         views = rep.views(content)
         traffic = rep.traffic(content)
         city = rep.city_top(content, n, per_day=day is not None).select(*CITY_COLUMNS)
-        cleared = [day] if day is not None else None
+        # Every day the run covers is replaced in all three tables, also where
+        # a table has no rows left for it: an all-days ranking can move a
+        # city's top pair to another day, and the old day must not keep it.
+        if day is not None:
+            cleared = [day]
+        else:
+            cleared = sorted(r["day"] for r in content.select("day").distinct().collect())
         tables = ((VIEWS_TABLE, views), (TRAFFIC_TABLE, traffic), (CITY_TABLE, city))
         for name, df in tables:
             if target is not None:
                 replace_partitions(df, f"{target}/{name}", "day", cleared)
             if jdbc_url is not None:
-                days = cleared or [r["day"] for r in df.select("day").distinct().collect()]
-                replace_days_jdbc(df, jdbc_url, name, days, jdbc_properties,
+                replace_days_jdbc(df, jdbc_url, name, cleared, jdbc_properties,
                                   column_types=JDBC_COLUMN_TYPES)
         return [name for name, _ in tables]
     finally:

@@ -59,3 +59,19 @@ def test_reports_published_to_a_database_twice_equal_once(spark, data_dir):
     views = read_jdbc(spark, url, "day_video_access_topn_stat", props)
     assert views.count() == views.select("cms_id").distinct().count() > 0
     assert read_jdbc(spark, url, "day_video_city_access_topn_stat", props).filter(F.col("times_rank") > 3).count() == 0
+
+
+def test_all_days_rerun_drops_a_city_top_pair_that_moved(spark, scratch):
+    cols = "url string, cms_type string, cms_id bigint, traffic bigint, ip string, city string, time string, day string"
+
+    def rows(spec):
+        return spark.createDataFrame([("u", "video", cid, 1, "ip", "X", "t", d) for d, cid, n in spec for _ in range(n)],
+                                     cols)
+
+    first = rows([("20240310", 1, 5), ("20240311", 2, 1), ("20240311", 3, 1), ("20240311", 4, 1)])
+    run_reports(first, f"{scratch}/r", None)
+    second = rows([("20240310", 1, 1), ("20240311", 2, 6), ("20240311", 3, 6), ("20240311", 4, 6)])
+    run_reports(second, f"{scratch}/r", None)
+    top = read_reports(spark, f"{scratch}/r").filter(F.col("report") == "city_top").collect()
+    assert sorted((r["day"], r["cms_id"], r["times_rank"]) for r in top) == [
+        ("20240311", 2, 1), ("20240311", 3, 2), ("20240311", 4, 3)]
