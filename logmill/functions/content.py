@@ -17,6 +17,7 @@ from logmill.functions.text import _col, signed_bigint
 
 
 def content_segments(url, prefix: str) -> Column:
+    """The path after ``prefix`` without trailing slashes, split on ``/``."""
     rest = _col(url).substr(len(prefix) + 1, 2**31 - 1)
     return F.split(F.regexp_replace(rest, "/+$", ""), "/", -1)
 

@@ -29,6 +29,7 @@ TSV_FIELDS = 4
 
 
 def raw_tokens(value="value") -> Column:
+    """A raw line split on single spaces; consecutive spaces give empty tokens."""
     return F.split(F.col(value) if isinstance(value, str) else value, " ", -1)
 
 

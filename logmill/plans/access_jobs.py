@@ -49,6 +49,7 @@ def reject_path(base: str) -> str:
 
 
 def read_rejects(spark: SparkSession, base: str, keep=()) -> DataFrame:
+    """The quarantined lines with their reason, as written under ``base``."""
     return spark.read.parquet(reject_path(base)).select(*keep, "value", "reason")
 
 

@@ -70,14 +70,17 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_startup_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies posted to the startup endpoint, bound to the startup schema."""
     return up.parse_uploads(_uploads(spark, folder), "startup")
 
 
 def parse_page_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies posted to the page endpoint, bound to the page-visit schema (numbers default to 0)."""
     return up.parse_uploads(_uploads(spark, folder), "page")
 
 
 def parse_error_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies posted to the error endpoint, bound to the error schema."""
     return up.parse_uploads(_uploads(spark, folder), "error")
 
 

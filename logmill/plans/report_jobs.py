@@ -103,34 +103,42 @@ def city_top_traffic(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 
 
 def city_daily_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and traffic per day and city over all content types."""
     return rep.city_daily_hits(access_rows(spark, folder))
 
 
 def content_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How hits and traffic split between content types per day, with distinct items."""
     return rep.content_type_mix(access_rows(spark, folder))
 
 
 def hourly_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits, traffic and distinct client addresses per hour of access time."""
     return rep.hourly_hits(access_rows(spark, folder))
 
 
 def weekly_content_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Video hits per calendar week starting on Sunday."""
     return rep.weekly_views(_videos(spark, folder))
 
 
 def monthly_city_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic and hits per calendar month and city."""
     return rep.monthly_city_traffic(access_rows(spark, folder))
 
 
 def unknown_city_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the share of access rows whose address maps to no city."""
     return rep.unknown_city_share(access_rows(spark, folder))
 
 
 def approx_content_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact hits and estimated distinct client addresses per day and video."""
     return rep.approx_visitors(_videos(spark, folder))
 
 
 def top_client_addresses(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` busiest client addresses per day, to spot crawlers and abuse."""
     return rep.top_client_addresses(access_rows(spark, folder), n)
 
 

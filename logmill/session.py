@@ -27,6 +27,7 @@ def tune(spark: SparkSession) -> None:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
+    """Settings every job relies on: UTC day keys and adaptive execution."""
     use_utc(spark)
     tune(spark)
     return spark

@@ -42,5 +42,6 @@ def intake_batches(stream: DataFrame, target: str, checkpoint: str,
 
 
 def read_intake(spark: SparkSession, target: str) -> DataFrame:
+    """The intake record: messages and offset span per batch and topic partition."""
     return spark.read.schema(INTAKE_SCHEMA).parquet(target).select(
         "batch_id", "kafka_partition", "messages", "first_offset", "last_offset")
