@@ -1,7 +1,8 @@
 """Run one job over a folder of tables and store its result as Parquet.
 
-    spark-submit --py-files logmill.zip -m logmill city_top_content /data/tables /out/city_top \\
-        --param day=20240311 --param n=3
+    python -m logmill --list
+    spark-submit --py-files logmill.zip logmill/__main__.py city_top_content /data/tables \\
+        /out/city_top --param day=20240311 --param n=3
 
 ``--list`` prints the jobs.  Parameters are passed as ``name=value`` and
 converted to the type of the job's default.
