@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators import events as ev
-from logmill.session import prepare, work_path
+from logmill.session import path_exists, prepare, work_path
 from logmill.sources.files import read_source, read_table
 
 LEDGER_SCHEMA = "version BIGINT, path STRING, last_record_id BIGINT, merged_launches BIGINT"
@@ -28,14 +28,10 @@ COUNTER_SCHEMA = "row_key STRING, user_num BIGINT"
 
 
 def _latest(spark: SparkSession, target: str):
-    try:
-        row = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/ledger").orderBy(
-            F.desc("version")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row
+    ledger = f"{target}/ledger"
+    if not path_exists(spark, ledger):
+        return None
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger).orderBy(F.desc("version")).first()
 
 
 def read_counters(spark: SparkSession, target: str) -> DataFrame | None:
