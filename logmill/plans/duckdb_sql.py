@@ -513,6 +513,10 @@ SELECT {_KIND} AS log_kind, strftime(timezone('UTC', ingest_ts), '%Y-%m-%d') AS
        count(*) AS messages, CAST(sum(strlen(value)) AS BIGINT) AS bytes
 FROM msg WHERE value IS NOT NULL AND value <> '' GROUP BY 1, 2"""
 
+HOURLY_LAUNCHES_SQL = f"""WITH {LAUNCH_CTES}
+SELECT CAST(hour(epoch_ms(start_time_in_ms)) AS INTEGER) AS hour, app_platform, count(*) AS launches
+FROM launches GROUP BY 1, 2"""
+
 # Query name -> DuckDB statement of its result.
 ORACLES = {
     "format_access_logs": FORMATTED_ACCESS_LOGS_SQL,
@@ -576,6 +580,7 @@ ORACLES = {
     "launch_day_over_day": LAUNCH_DAY_OVER_DAY_SQL,
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "archive_bytes_by_kind": ARCHIVE_BYTES_SQL,
+    "hourly_launches": HOURLY_LAUNCHES_SQL,
     "live_launch_counts": LIVE_LAUNCH_TOTALS_SQL,
     "resume_launch_counts": LIVE_LAUNCH_TOTALS_SQL,
     "live_error_counts": LIVE_ERROR_TOTALS_SQL,

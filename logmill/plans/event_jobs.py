@@ -262,3 +262,10 @@ def archive_bytes_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     routed = ev.route(_messages(spark, folder).select("value", "ingest_ts"))
     return routed.groupBy("log_kind", F.date_format("ingest_ts", "yyyy-MM-dd").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length("value")).alias("bytes"))
+
+
+def hourly_launches(spark: SparkSession, folder: str) -> DataFrame:
+    """Launches per UTC hour of the day (0-23) and platform, to see when the app is used."""
+    hour = F.hour(F.timestamp_millis("start_time_in_ms"))
+    return _launches(spark, folder).groupBy(hour.alias("hour"), "app_platform").agg(
+        F.count(F.lit(1)).alias("launches"))
