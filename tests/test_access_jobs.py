@@ -61,3 +61,16 @@ def test_log_lines_from_a_file_a_folder_or_a_glob(spark, scratch):
     assert read_lines(spark, f"{scratch}/logs/access-20240311.log").count() == 2
     rows = format_raw(read_lines(spark, f"{scratch}/logs/access-202403*.log")).collect()
     assert sorted(r["ip"] for r in rows) == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
+
+
+def test_compacted_fact_with_a_codec(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(f"{folder}/access_lines.parquet")
+    counts = build_access_fact_job(lines, spark.read.parquet(f"{folder}/ip_ranges.parquet"), scratch,
+                                   codec="gzip", compact=True)
+    fact_dir = fact_path(scratch)
+    files = [f for _, _, names in os.walk(fact_dir) for f in names if f.endswith(".parquet")]
+    days = [d for d in os.listdir(fact_dir) if d.startswith("day=")]
+    assert files and all(".gz." in f for f in files)
+    assert len(files) == len(days)
+    assert read_access(spark, fact_dir).count() == counts["kept"]
