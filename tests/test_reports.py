@@ -68,3 +68,12 @@ def test_day_filter_prunes_partitions_and_prunes_columns(spark, data_dir, scratc
     assert "PartitionFilters: [isnotnull(day" in plan and "20240311" in plan
     assert "ReadSchema: struct<cms_type:string,cms_id:bigint>" in plan
     assert read_access(spark, f"{scratch}/fact").schema["day"].dataType.simpleString() == "string"
+
+
+def test_lines_and_messages_are_parsed_once(spark, data_dir):
+    from logmill.plans.event_jobs import city_launch_counts
+
+    for df in (access_rows(spark, f"{data_dir}/sf0.001"), city_launch_counts(spark, f"{data_dir}/sf0.001")):
+        filters = [line for line in _plan(df).split("\n") if "Filter" in line]
+        assert filters
+        assert not any("split(value" in f or "from_json" in f for f in filters), filters
