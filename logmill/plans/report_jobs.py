@@ -208,7 +208,10 @@ def run_reports(access: DataFrame, target: str | None, day: str | None = None, c
         tables = ((VIEWS_TABLE, views), (TRAFFIC_TABLE, traffic), (CITY_TABLE, city))
         for name, df in tables:
             if target is not None:
-                replace_partitions(df, f"{target}/{name}", "day", cleared)
+                # Views and traffic have rows for every day of their input, so
+                # only a per-day report (or the ranking) can leave a day empty.
+                vacant = cleared if (day is not None or name == CITY_TABLE) else None
+                replace_partitions(df, f"{target}/{name}", "day", vacant)
             if jdbc_url is not None:
                 replace_days_jdbc(df, jdbc_url, name, cleared, jdbc_properties,
                                   column_types=JDBC_COLUMN_TYPES)
