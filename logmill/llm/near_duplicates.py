@@ -19,9 +19,12 @@ over links.
 
 Comparing all pairs within a key would grow with the square of a group of
 copies.  Instead every class is compared with one leader of its key, linked
-classes are merged, and only keys that still hold several components go on:
-first with another leader for each key, at last with all pairs of different
-components in blocks of bounded size.  So no link between components is lost.
+classes are merged, and only keys that still hold several components go on, once
+more with another leader for each key.  The classes that then remain are
+compared by their rarest shingles.  Two sets that reach the similarity must
+share one among the rarest ones of each, in any order of shingles, so no link
+is lost; and in a large group of texts that are merely alike, what they share is
+frequent and what is rare is each text's own, so its pairs never appear.
 
 Null and empty texts have an empty set and link with nothing.  A text of fewer
 words than a shingle is one shingle.  Repeated rows are copies like any other,
@@ -44,8 +47,8 @@ from logmill.llm.words import mix, shingle_hashes, text_blocks, word_bounds, wor
 REGISTERS = 128
 BAND_ROWS = 4
 MANTISSA_BITS = 10
-#: Classes of one key that are compared at once in the last round.
-PAIR_BLOCK = 256
+#: Counters of the table that tells rare shingles from frequent ones.
+COUNTERS = 1 << 20
 #: Bytes kept of each shingle hash for the comparison of full sets.
 KEPT_BYTES = 5
 
@@ -153,6 +156,12 @@ def _band_keys(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(keys.ravel().view(np.int64))], ["class_id", "key"])
 
 
+def _numbers(members: pa.BinaryScalar) -> np.ndarray:
+    """The kept bytes of each shingle as a number."""
+    kept = np.frombuffer(members.as_buffer(), np.uint8).reshape(-1, KEPT_BYTES)
+    return np.pad(kept, ((0, 0), (0, 8 - KEPT_BYTES))).view(np.uint64).ravel()
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
@@ -177,20 +186,23 @@ class NearDuplicates:
         return stored(self.spark, keys.join(shared, "key"), "band_keys")
 
     def _components(self) -> DataFrame:
-        keys, links, roots = self._shared_keys(), None, None
-        for turn in range(4):
-            if roots is None:
-                open_keys = keys.withColumn("root", F.col("class_id"))
-            else:
-                named = keys.join(roots, keys.class_id == roots.node, "left").select("class_id", "key", F.coalesce("root", "class_id").alias("root"))
-                split = named.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("key")
-                open_keys = stored(self.spark, named.join(split, "key"), "open_keys")
-            pairs = self._pairs_in_blocks(open_keys) if turn == 3 else self._pairs_with_leader(open_keys, turn)
-            found = self._linked(pairs)
-            links = found if links is None else links.union(found)
-            if turn == 0 or not found.isEmpty():
-                roots = connected(self.spark, links)
-        return roots
+        keys = self._shared_keys()
+        links = self._linked(self._pairs_with_leader(keys.withColumn("root", F.col("class_id")), turn=0))
+        roots = connected(self.spark, links)
+        open_keys = self._open(keys, roots)
+        more = self._linked(self._pairs_with_leader(open_keys, turn=1))
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected(self.spark, links)
+            open_keys = self._open(keys, roots)
+        more = self._linked_by_rare_shingles(open_keys.select("class_id", "root").distinct())
+        return roots if more.isEmpty() else connected(self.spark, links.union(more))
+
+    def _open(self, keys: DataFrame, roots: DataFrame) -> DataFrame:
+        """The keys that hold several components, with the component of each class."""
+        named = keys.join(roots, keys.class_id == roots.node, "left").select("class_id", "key", F.coalesce("root", "class_id").alias("root"))
+        split = named.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("key")
+        return stored(self.spark, named.join(split, "key"), "open_keys")
 
     def _pairs_with_leader(self, keys: DataFrame, turn: int) -> DataFrame:
         """Each class with one class of its key: the smallest, in later turns the first in an order of the key's own."""
@@ -214,41 +226,59 @@ class NearDuplicates:
         both = pairs.join(side("a"), "a").join(side("b"), "b")
         return both.select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(keep, "a binary, b binary")
 
-    def _pairs_in_blocks(self, keys: DataFrame) -> DataFrame:
-        """All plausible pairs of different components within a key, each pair of blocks in a group of its own."""
+    def _linked_by_rare_shingles(self, classes: DataFrame) -> DataFrame:
+        """Links between different components of ``classes`` (class_id, root)."""
         similarity = self.similarity
-        counted = keys.join(keys.groupBy("key").agg(F.ceil(F.count("*") / PAIR_BLOCK).alias("blocks")), "key")
-        mine = F.pmod(F.xxhash64("class_id"), F.col("blocks"))
-        dealt = counted.withColumn("mine", mine).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        dealt = dealt.select("key", "class_id", "root", F.least("mine", "other").alias("lo"), F.greatest("mine", "other").alias("hi"), "mine")
-        dealt = dealt.join(self.classes.select("class_id", "size", "sketch"), "class_id")
-
-        def compare(table: pa.Table) -> pa.Table:
-            table = table.combine_chunks()
-            get = lambda name: table.column(name).to_pylist()
-            ids, roots = np.array(get("class_id"), object), np.unique(get("root"), return_inverse=True)[1]
-            sketches, sizes, mine = _matrix(table.column("sketch")), np.array(get("size")), np.array(get("mine"))
-            one_block = get("lo")[0] == get("hi")[0]
-            a, b = [], []
-            for i in range(len(ids)):
-                others = np.flatnonzero((roots != roots[i]) & ((np.arange(len(ids)) > i) if one_block else (mine > mine[i])))
-                if len(others):
-                    good = others[plausible(sketches[i], sketches[others], sizes[i], sizes[others], similarity)]
-                    a.extend([ids[i]] * len(good))
-                    b.extend(ids[good])
-            return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
-
-        found = dealt.groupBy("key", "lo", "hi").applyInArrow(compare, "a binary, b binary")
-        return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    def _linked(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets reach the similarity."""
-        words, parts = self.words, round(self.similarity * 1000)
-        pairs = stored(self.spark, pairs, "pairs")
-        if pairs.isEmpty():
-            return pairs
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-        wanted = self.classes.join(ends, "class_id").select(F.col("doc_id").alias("wanted_id"), F.col("class_id").alias("wanted"))
+        sets = self._sets(classes)
+
+        def count(batches):
+            totals = np.zeros(COUNTERS, np.int64)
+            for batch in batches:
+                for members in batch.column(0):
+                    np.add.at(totals, (_numbers(members) % COUNTERS).astype(int), 1)
+            parts = [part.tobytes() for part in totals.reshape(-1, 1 << 12)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array(parts)], ["part", "counts"])
+
+        def add(table: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in table.column("counts"))
+            return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()])})
+
+        partial = sets.select("members").mapInArrow(count, "part bigint, counts binary")
+        parts = sorted(partial.groupBy("part").applyInArrow(add, "part bigint, counts binary").collect())  # 8 MB in all
+        totals = np.frombuffer(b"".join(bytes(p["counts"]) for p in parts) or bytes(8 * COUNTERS), np.int64)
+        frequency = self.spark.sparkContext.broadcast(np.minimum(totals, 2**31 - 1).astype(np.int32))
+
+        def rarest(batches):
+            for batch in batches:
+                at, shingles, sizes, first = [], [], [], []
+                for i, members in enumerate(batch.column(1)):
+                    numbers = _numbers(members)
+                    n = len(numbers)
+                    # n - overlap + 1 shingles, for the least overlap with a smaller set and with one of at least this size
+                    many = n - int(np.ceil(similarity * n - 1e-9)) + 1
+                    few = n - int(np.ceil(2 * similarity / (1 + similarity) * n - 1e-9)) + 1
+                    order = np.lexsort((numbers, frequency.value[(numbers % COUNTERS).astype(int)]))[:many]
+                    at.append(np.full(len(order), i))
+                    shingles.append(numbers[order])
+                    sizes.append(np.full(len(order), n))
+                    first.append(np.arange(len(order)) < few)
+                if at:
+                    columns = [pa.array(np.concatenate(x)) for x in (shingles, sizes, first)]
+                    columns[0] = columns[0].cast(pa.int64())
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(at))), *columns], ["class_id", "shingle", "size", "first"])
+
+        found = sets.select("class_id", "members").mapInArrow(rarest, "class_id binary, shingle bigint, size bigint, first boolean")
+        found = stored(self.spark, found.join(classes, "class_id"), "rare_shingles")
+        small = found.where("first").select("shingle", F.col("class_id").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a"))
+        large = found.withColumnsRenamed({"class_id": "b", "size": "size_b", "root": "root_b"}).drop("first")
+        fits = (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= F.col("size_b") * similarity - 1e-6)
+        pairs = small.join(large, "shingle").where("root_a <> root_b").where(fits)
+        return self._linked(self._sketched(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), sets)
+
+    def _sets(self, classes: DataFrame) -> DataFrame:
+        """The full shingle set of each class: class_id and members, a few bytes for each shingle."""
+        words = self.words
+        wanted = self.classes.join(classes.select("class_id"), "class_id").select(F.col("doc_id").alias("wanted_id"), F.col("class_id").alias("wanted"))
 
         def read(batches):
             for batch in batches:
@@ -260,15 +290,22 @@ class NearDuplicates:
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(kept, pa.binary())], ["class_id", "members"])
 
         texts = self.docs.join(wanted, self.docs.doc_id.eqNullSafe(wanted.wanted_id)).select("wanted", "text")
-        sets = stored(self.spark, texts.mapInArrow(read, "class_id binary, members binary"), "sets")
+        return stored(self.spark, texts.mapInArrow(read, "class_id binary, members binary").dropDuplicates(["class_id"]), "sets")
+
+    def _linked(self, pairs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+        """The pairs whose full sets reach the similarity."""
+        parts = round(self.similarity * 1000)
+        pairs = stored(self.spark, pairs, "pairs")
+        if pairs.isEmpty():
+            return pairs
+        if sets is None:
+            sets = self._sets(pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct())
 
         def confirm(batches):
-            member = np.dtype((np.void, KEPT_BYTES))
             for batch in batches:
                 good = []
                 for a, b in zip(batch.column(2), batch.column(3)):
-                    x, y = (np.frombuffer(v.as_buffer(), np.uint8).reshape(-1, KEPT_BYTES) for v in (a, b))
-                    x, y = (np.pad(v, ((0, 0), (0, 8 - KEPT_BYTES))).view(np.uint64).ravel() for v in (x, y))
+                    x, y = _numbers(a), _numbers(b)
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     good.append(1000 * both >= parts * (len(x) + len(y) - both))
                 yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
