@@ -250,7 +250,7 @@ class NearDuplicates:
 
         def rarest(batches):
             for batch in batches:
-                at, shingles, sizes, first = [], [], [], []
+                at, shingles, sizes, first, left = [], [], [], [], []
                 for i, members in enumerate(batch.column(1)):
                     numbers = _numbers(members)
                     n = len(numbers)
@@ -262,16 +262,19 @@ class NearDuplicates:
                     shingles.append(numbers[order])
                     sizes.append(np.full(len(order), n))
                     first.append(np.arange(len(order)) < few)
+                    left.append(n - np.arange(len(order)))
                 if at:
-                    columns = [pa.array(np.concatenate(x)) for x in (shingles, sizes, first)]
+                    columns = [pa.array(np.concatenate(x)) for x in (shingles, sizes, first, left)]
                     columns[0] = columns[0].cast(pa.int64())
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(at))), *columns], ["class_id", "shingle", "size", "first"])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(at))), *columns], ["class_id", "shingle", "size", "first", "rest"])
 
-        found = sets.select("class_id", "members").mapInArrow(rarest, "class_id binary, shingle bigint, size bigint, first boolean")
+        found = sets.select("class_id", "members").mapInArrow(rarest, "class_id binary, shingle bigint, size bigint, first boolean, rest bigint")
         found = stored(self.spark, found.join(classes, "class_id"), "rare_shingles")
-        small = found.where("first").select("shingle", F.col("class_id").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a"))
-        large = found.withColumnsRenamed({"class_id": "b", "size": "size_b", "root": "root_b"}).drop("first")
-        fits = (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= F.col("size_b") * similarity - 1e-6)
+        small = found.where("first").select("shingle", F.col("class_id").alias("a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"), F.col("root").alias("root_a"))
+        large = found.withColumnsRenamed({"class_id": "b", "size": "size_b", "rest": "rest_b", "root": "root_b"}).drop("first")
+        # Two sets share at most what follows their first common shingle, and that must suffice.
+        enough = F.least("rest_a", "rest_b") >= (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
+        fits = (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= F.col("size_b") * similarity - 1e-6) & enough
         pairs = small.join(large, "shingle").where("root_a <> root_b").where(fits)
         return self._linked(self._sketched(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), sets)
 
