@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.events import MAX_MILLIS, timestamp_of
 from logmill.functions.text import _col
 
 # Default pattern for text times; single letters also accept unpadded fields.
@@ -59,17 +60,17 @@ def month_begin(t=None, offset=0, fmt: str | None = None) -> Column:
 
 
 def _ms_timestamp(ms) -> Column:
-    return F.timestamp_millis(_col(ms).cast("bigint"))
+    return timestamp_of(_col(ms).cast("bigint"))
 
 
-def format_time(ms, fmt: str) -> Column:
-    """Format epoch milliseconds (a number or numeric text) with a datetime pattern."""
-    return F.date_format(_ms_timestamp(ms), fmt)
+def format_time(ms, fmt: str, offset=0) -> Column:
+    """Format epoch milliseconds (a number or numeric text), plus ``offset`` days, with a datetime pattern."""
+    return F.date_format(_ms_timestamp(ms) + F.make_dt_interval(days=_offset(offset)), fmt)
 
 
-def format_week(ms, fmt: str) -> Column:
-    """Format the Sunday that starts the week of epoch milliseconds ``ms``."""
-    start = week_begin(_ms_timestamp(ms))
+def format_week(ms, fmt: str, offset=0) -> Column:
+    """Format the Sunday that starts the week of epoch milliseconds ``ms``, plus ``offset`` weeks."""
+    start = week_begin(_ms_timestamp(ms), offset)
     return F.date_format(F.timestamp_millis(start), fmt)
 
 
@@ -79,6 +80,7 @@ def format_week(ms, fmt: str) -> Column:
 _DAY = "date_add({d}, n)"
 _WEEK = "date_add({d}, 7 * n + 1 - dayofweek({d}))"
 _MONTH = "add_months(trunc({d}, 'MM'), n)"
+_TIME = f"timestamp_millis(IF(ms BETWEEN -{MAX_MILLIS} AND {MAX_MILLIS}, ms, NULL))"
 
 CALENDAR_FUNCTIONS_SQL = [
     f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(ts TIMESTAMP, n INT DEFAULT 0)
@@ -95,12 +97,10 @@ CALENDAR_FUNCTIONS_SQL = [
         RETURNS BIGINT RETURN unix_millis(CAST({body.format(d='current_date()')} AS TIMESTAMP))"""
     for name, body in (("day_begin", _DAY), ("week_begin", _WEEK), ("month_begin", _MONTH))
 ] + [
-    """CREATE OR REPLACE TEMPORARY FUNCTION format_time(ms BIGINT, fmt STRING)
-        RETURNS STRING RETURN date_format(timestamp_millis(ms), fmt)""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION format_week(ms BIGINT, fmt STRING)
-        RETURNS STRING
-        RETURN date_format(CAST(date_add(to_date(timestamp_millis(ms)),
-            1 - dayofweek(to_date(timestamp_millis(ms)))) AS TIMESTAMP), fmt)""",
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION format_time(ms BIGINT, fmt STRING, n INT DEFAULT 0)
+        RETURNS STRING RETURN date_format({_TIME} + make_dt_interval(n), fmt)""",
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION format_week(ms BIGINT, fmt STRING, n INT DEFAULT 0)
+        RETURNS STRING RETURN date_format(CAST({_WEEK.format(d=f'to_date({_TIME})')} AS TIMESTAMP), fmt)""",
 ]
 
 
@@ -108,8 +108,8 @@ def register_calendar_functions(spark: SparkSession) -> list[str]:
     """Register the calendar functions for SQL in this session; returns their names.
 
     ``day_begin(ts, n)``, ``day_begin_str(text, fmt, n)``, ``day_begin_now(n)`` and
-    the same for ``week_begin`` and ``month_begin``; ``format_time(ms, fmt)`` and
-    ``format_week(ms, fmt)``.  They expand to built-in expressions, so they are
+    the same for ``week_begin`` and ``month_begin``; ``format_time(ms, fmt, n)`` (n days on)
+    and ``format_week(ms, fmt, n)`` (n weeks on).  They expand to built-in expressions, so they are
     inlined into the plan, usable in ``GROUP BY`` and code generated.
     """
     for stmt in CALENDAR_FUNCTIONS_SQL:

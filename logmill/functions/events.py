@@ -44,9 +44,22 @@ def text_schema(fields) -> T.StructType:
     )
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "_end"
+
+
 def parse_event(value, fields=ALL_FIELDS) -> Column:
-    """Parse JSON text into a struct of text fields (numbers keep their digits)."""
-    return F.from_json(_col(value), text_schema(fields), {"columnNameOfCorruptRecord": CORRUPT})
+    """Parse JSON text into a struct of text fields (numbers keep their digits).
+
+    NULL unless the text is one JSON object and nothing else.  Spark's parser
+    stops at the end of the first value, so the text is read as the first of
+    two array elements: anything behind the object keeps the second, a mark,
+    from being found in its place.
+    """
+    schema = T.ArrayType(text_schema([*fields, END_MARK]))
+    pair = F.from_json(F.concat(F.lit("["), _col(value), F.lit(f',{{"{END_MARK}":1}}]')), schema, STRICT)
+    alone = lambda p: F.when((F.size(p) == 2) & F.get(p, F.lit(1))[END_MARK].isNotNull(), F.get(p, F.lit(0)))
+    return F.get(F.transform(F.array(pair), alone), F.lit(0))
 
 
 def is_object(parsed) -> Column:
@@ -55,9 +68,19 @@ def is_object(parsed) -> Column:
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
 
 
+#: Largest epoch milliseconds that a timestamp, counted in microseconds, can hold.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
+def timestamp_of(ms) -> Column:
+    """Timestamp of epoch milliseconds; NULL when no timestamp can hold them."""
+    ms = _col(ms)
+    return F.timestamp_millis(F.when(ms.between(-MAX_MILLIS, MAX_MILLIS), ms))
+
+
 def utc_day(ms) -> Column:
     """``yyyy-MM-dd`` of epoch milliseconds, in the session time zone."""
-    return F.date_format(F.timestamp_millis(_col(ms)), "yyyy-MM-dd")
+    return F.date_format(timestamp_of(ms), "yyyy-MM-dd")
 
 
 def launch_row_key(date, city) -> Column:

@@ -24,6 +24,7 @@ from logmill.functions.events import (
     launch_row_key,
     log_kind,
     parse_event,
+    timestamp_of,
     utc_day,
 )
 from logmill.functions.text import signed_bigint
@@ -57,7 +58,7 @@ def launches(messages: DataFrame, value_col: str = "value", keep=None) -> DataFr
     return (
         parsed.filter(is_object("_e"))
         .select(*keep, "_e", start.alias("start_time_in_ms"))
-        .filter(F.col("start_time_in_ms").isNotNull())
+        .filter(timestamp_of("start_time_in_ms").isNotNull())
         .select(
             *keep,
             utc_day(F.col("start_time_in_ms")).alias("date"),

@@ -146,7 +146,8 @@ def approx_distinct(col: str, lg_k: int = 14) -> Column:
     1.04 / sqrt(2^lg_k), 0.8 % at the default), so millions of small groups
     stay cheap to shuffle and large ones stay bounded.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    marked = F.concat(F.lit("="), F.col(col).cast("string"))  # a sketch skips empty text
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k))
 
 
 def approx_visitors(content: DataFrame, lg_k: int = 14) -> DataFrame:

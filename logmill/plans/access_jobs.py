@@ -26,9 +26,15 @@ def access_facts(lines: DataFrame, ranges: DataFrame, prefix: str = SITE_PREFIX,
     return with_place(kept, ranges, columns=places)
 
 
-def access_rows(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
-    """Access fact of the ``access_lines`` and ``ip_ranges`` tables in ``folder`` (lazy)."""
+def access_rows(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX, place: bool = True) -> DataFrame:
+    """Access fact of the ``access_lines`` and ``ip_ranges`` tables in ``folder`` (lazy).
+
+    Without ``place`` there is no join with the address ranges, and no city.
+    """
     prepare(spark)
+    if not place:
+        judged = acc.judge_raw(read_source(spark, folder, "access_lines").select("value"), prefix, with_value=False)
+        return acc.kept(judged).withColumn("city", F.lit(None).cast("string")).select(*ACCESS_SCHEMA.fieldNames())
     fact = access_facts(read_source(spark, folder, "access_lines"),
                         read_table(spark, folder, "ip_ranges"), prefix)
     return fact.select(*ACCESS_SCHEMA.fieldNames())

@@ -45,8 +45,8 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _videos(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
-    return rep.select_content(access_rows(spark, folder), VIDEO, day)
+def _videos(spark: SparkSession, folder: str, day: str | None = None, place: bool = True) -> DataFrame:
+    return rep.select_content(access_rows(spark, folder, place=place), VIDEO, day)
 
 
 def video_access_rows(spark: SparkSession, folder: str, cms_type: str = VIDEO,
@@ -57,12 +57,12 @@ def video_access_rows(spark: SparkSession, folder: str, cms_type: str = VIDEO,
 
 def content_views(spark: SparkSession, folder: str) -> DataFrame:
     """Hits per day and video."""
-    return rep.views(_videos(spark, folder))
+    return rep.views(_videos(spark, folder, place=False))
 
 
 def content_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic served per day and video."""
-    return rep.traffic(_videos(spark, folder))
+    return rep.traffic(_videos(spark, folder, place=False))
 
 
 def city_content_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,13 +88,13 @@ def city_top_content_every_day(spark: SparkSession, folder: str, n: int = 3) ->
 def top_content_by_views(spark: SparkSession, folder: str, day: str = REPORT_DAY,
                          n: int | None = None) -> DataFrame:
     """Videos of ``day`` by hits, most first."""
-    return rep.top_by_views(_videos(spark, folder, day), n)
+    return rep.top_by_views(_videos(spark, folder, day, place=False), n)
 
 
 def top_content_by_traffic(spark: SparkSession, folder: str, day: str = REPORT_DAY,
                            n: int | None = None) -> DataFrame:
     """Videos of ``day`` by traffic served, largest first."""
-    return rep.top_by_traffic(_videos(spark, folder, day), n)
+    return rep.top_by_traffic(_videos(spark, folder, day, place=False), n)
 
 
 def city_top_traffic(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -109,17 +109,17 @@ def city_daily_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How hits and traffic split between content types per day, with distinct items."""
-    return rep.content_type_mix(access_rows(spark, folder))
+    return rep.content_type_mix(access_rows(spark, folder, place=False))
 
 
 def hourly_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, traffic and distinct client addresses per hour of access time."""
-    return rep.hourly_hits(access_rows(spark, folder))
+    return rep.hourly_hits(access_rows(spark, folder, place=False))
 
 
 def weekly_content_views(spark: SparkSession, folder: str) -> DataFrame:
     """Video hits per calendar week starting on Sunday."""
-    return rep.weekly_views(_videos(spark, folder))
+    return rep.weekly_views(_videos(spark, folder, place=False))
 
 
 def monthly_city_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +134,7 @@ def unknown_city_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_content_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact hits and estimated distinct client addresses per day and video."""
-    return rep.approx_visitors(_videos(spark, folder))
+    return rep.approx_visitors(_videos(spark, folder, place=False))
 
 
 def top_client_addresses(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -267,7 +267,7 @@ def replace_report_days(spark: SparkSession, folder: str) -> DataFrame:
     target = work_path(spark, "published_views")
     published = read_table(spark, folder, "published_views").select("cms_id", "times", "day")
     published.write.mode("overwrite").partitionBy("day").parquet(target)
-    fresh = rep.views(_videos(spark, folder)).select("cms_id", "times", "day")
+    fresh = rep.views(_videos(spark, folder, place=False)).select("cms_id", "times", "day")
     replace_days(fresh, target)
     schema = "cms_id BIGINT, times BIGINT, day STRING"
     return spark.read.schema(schema).parquet(target).select("day", "cms_id", "times")

@@ -2,12 +2,13 @@
 
 Jobs compute calendar values in UTC and keep their intermediate and output
 tables under the folder the cluster names in ``spark.checkpoint.dir``.  That
-folder must be on shared storage on a cluster; a machine-local temporary
-folder is only chosen when the session has none (local runs and tests).
+folder must be on shared storage on a cluster, where leaving it unset is an
+error; only a session of local master falls back to a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -33,6 +34,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(master: str) -> bool:
+    """Whether all tasks run in the driver's own process, which alone can use a machine-local folder."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set here only when unset."""
     sc = spark.sparkContext
@@ -41,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not is_local(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="logmill-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
