@@ -150,7 +150,8 @@ def learn(docs: DataFrame, sample: int = 20_000, seed: int = 7) -> Profiles:
         cube[mine.run] = mine.n / mine.n.sum()
         pairs = (cube.reshape(-1, SYMBOLS) @ vectors).reshape(SYMBOLS, SYMBOLS, DIMENSIONS)
         prototypes[k] = np.einsum("abd,bd,ad->d", pairs, second, first, optimize=True)
-    prototypes -= prototypes.mean(axis=0) * (len(languages) > 1)  # what all languages share tells none apart
+    if len(languages) > 1:
+        prototypes -= prototypes.mean(axis=0)  # what all languages share tells none apart
     prototypes /= np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-12)
     bound = (first[:, None] * second[None]).reshape(-1, DIMENSIONS)
     table = np.stack([((bound * p) @ vectors.T).ravel() for p in prototypes]) if languages else np.zeros((0, SYMBOLS**3))

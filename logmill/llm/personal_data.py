@@ -175,7 +175,7 @@ def _unpack(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _features(codes: np.ndarray) -> np.ndarray:
     kinds, votes, size = _unpack(codes)
-    return np.hstack([np.ones((len(codes), 1)), np.eye(len(KINDS))[kinds], np.eye(3)[votes].reshape(len(codes), -1), np.eye(4)[size]])
+    return np.hstack([np.ones((len(codes), 1)), np.eye(len(KINDS))[kinds], np.eye(3)[votes].reshape(len(codes), 3 * LABELERS), np.eye(4)[size]])
 
 
 #: What is assumed of a labeler before any text is seen: votes no, none, yes on other text and on personal data.
