@@ -276,7 +276,8 @@ class NearDuplicates:
         enough = F.least("rest_a", "rest_b") >= (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
         fits = (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= F.col("size_b") * similarity - 1e-6) & enough
         pairs = small.join(large, "shingle").where("root_a <> root_b").where(fits)
-        return self._linked(self._sketched(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), sets)
+        # Sketches would drop few of these pairs and cost a join of their own, so the full sets decide at once.
+        return self._linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
 
     def _sets(self, classes: DataFrame) -> DataFrame:
         """The full shingle set of each class: class_id and members, a few bytes for each shingle."""
