@@ -14,7 +14,7 @@ the table (:func:`range_problems`) and refuses to run on a bad one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.ipaddr import ipv4_number
@@ -37,32 +37,47 @@ def range_blocks(ranges: DataFrame, columns=PLACE_COLUMNS) -> DataFrame:
     )
 
 
+def _block_starts(ranges: DataFrame) -> DataFrame:
+    """Per /16 block and range start: the furthest end, that of all earlier starts, and the next start.
+
+    One sort within each block, which has at most 65,536 different starts
+    and a row for the ranges that reach into it.
+    """
+    in_order = Window.partitionBy("_blk").orderBy("_lo")
+    return (
+        range_blocks(ranges, columns=())
+        .groupBy("_blk", "_lo").agg(F.max("_hi").alias("_hi"))
+        .withColumn("_reached", F.max("_hi").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_next", F.lead("_lo").over(in_order))
+    )
+
+
 def range_problems(ranges: DataFrame) -> DataFrame:
     """Ranges that are inverted or share an address with another range.
 
     ``problem`` is ``inverted`` or ``overlap`` (inverted wins); ``other_start``
     is the smallest start of another range that overlaps, NULL when inverted.
-    Overlapping ranges share a /16 block, so the self-join is an equi-join on
-    the block and never compares all pairs.
+    Overlapping ranges share a /16 block.  Within a block, the smallest start
+    that reaches an address is always one that reaches further than all before
+    it, so only ranges with an overlap are joined, and only with those.
     """
-    blocks = range_blocks(ranges, columns=())
-    left = blocks.select("_blk", F.col("_lo").alias("ip_start"), F.col("_hi").alias("ip_end"))
-    right = blocks.select("_blk", F.col("_lo").alias("o_start"), F.col("_hi").alias("o_end"))
-    overlaps = (
-        left.join(right, "_blk")
-        .filter(
-            (F.col("o_start") != F.col("ip_start"))
-            & (F.col("o_start") <= F.col("ip_end"))
-            & (F.col("o_end") >= F.col("ip_start"))
-        )
-        .groupBy("ip_start")
-        .agg(F.min("o_start").alias("other_start"))
+    starts = _block_starts(ranges)
+    later = starts.filter(F.col("_next") <= F.col("_hi")).select(
+        F.col("_lo").alias("ip_start"), F.col("_next").alias("o_start"))
+    furthest = starts.filter(F.col("_reached").isNull() | (F.col("_hi") > F.col("_reached"))).select(
+        "_blk", F.col("_lo").alias("o_start"), F.col("_hi").alias("o_end"))
+    earlier = (
+        starts.filter(F.col("_reached") >= F.col("_lo"))
+        .join(furthest, "_blk")
+        .filter((F.col("o_start") < F.col("_lo")) & (F.col("o_end") >= F.col("_lo")))
+        .select(F.col("_lo").alias("ip_start"), "o_start")
     )
+    overlaps = later.unionByName(earlier).groupBy("ip_start").agg(F.min("o_start").alias("other_start"))
     inverted = ranges.filter(F.col("ip_start") > F.col("ip_end")).select(
         "ip_start", "ip_end", "city", F.lit("inverted").alias("problem"),
         F.lit(None).cast("bigint").alias("other_start"),
     )
-    overlapping = ranges.join(overlaps, "ip_start").select(
+    overlapping = ranges.filter(F.col("ip_start") <= F.col("ip_end")).join(overlaps, "ip_start").select(
         "ip_start", "ip_end", "city", F.lit("overlap").alias("problem"), "other_start"
     )
     return inverted.unionByName(overlapping)
@@ -71,14 +86,9 @@ def range_problems(ranges: DataFrame) -> DataFrame:
 def require_clean_ranges(ranges: DataFrame) -> None:
     """Raise ``ValueError`` when the range table has inverted or overlapping rows.
 
-    One job that stops at the first offending pair; :func:`range_problems`
-    lists them all.
+    :func:`range_problems` lists them all.
     """
-    blocks = range_blocks(ranges, columns=())
-    other = blocks.select("_blk", F.col("_lo").alias("_olo"), F.col("_hi").alias("_ohi"))
-    overlap = blocks.join(other, "_blk").filter(
-        (F.col("_olo") != F.col("_lo")) & (F.col("_olo") <= F.col("_hi")) & (F.col("_ohi") >= F.col("_lo"))
-    ).select(F.col("_lo").alias("ip_start"))
+    overlap = _block_starts(ranges).filter(F.col("_reached") >= F.col("_lo")).select(F.col("_lo").alias("ip_start"))
     inverted = ranges.filter(F.col("ip_start") > F.col("ip_end")).select("ip_start")
     bad = overlap.unionByName(inverted).limit(5).collect()
     if bad:
@@ -97,11 +107,12 @@ def with_place(df: DataFrame, ranges: DataFrame, ip_col: str = "ip", default: st
     if validate:
         require_clean_ranges(ranges)
     blocks = range_blocks(ranges, columns)
+    block = F.shiftright("_ipn", BLOCK_BITS)
     if blocks.count() <= broadcast_rows:
         blocks = F.broadcast(blocks)
-    keyed = df.withColumn("_ipn", ipv4_number(F.col(ip_col))).withColumn(
-        "_ipb", F.shiftright("_ipn", BLOCK_BITS)
-    )
+    else:  # addresses without a number have no block: spread them over keys that match nothing
+        block = F.coalesce(block, -1 - F.pmod(F.xxhash64(*df.columns), F.lit(1 << BLOCK_BITS)))
+    keyed = df.withColumn("_ipn", ipv4_number(F.col(ip_col))).withColumn("_ipb", block)
     joined = keyed.join(
         blocks,
         (F.col("_ipb") == F.col("_blk")) & F.col("_ipn").between(F.col("_lo"), F.col("_hi")),

@@ -1,5 +1,7 @@
 """IP range enrichment against a brute-force lookup, and range validation."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,26 @@ def test_enrichment_refuses_overlapping_ranges(spark):
 
 def test_clean_table_has_no_problems(spark, data_dir):
     assert range_problems(spark.read.parquet(f"{data_dir}/sf0.01/ip_ranges.parquet")).count() == 0
+
+
+def test_overlaps_match_brute_force(spark):
+    rng = random.Random(3)
+    starts = rng.sample(range(200_000), 60)
+    rows = [(s, s + rng.choice([0, 5, 900, 70_000]), str(s)) for s in starts]
+    want = {}
+    for lo, hi, _ in rows:
+        others = [a for a, b, _ in rows if a != lo and a <= hi and b >= lo]
+        if others:
+            want[lo] = min(others)
+    assert {r["ip_start"]: r["other_start"] for r in range_problems(ranges_df(spark, rows)).collect()} == want
+
+
+def test_block_full_of_single_addresses_is_clean(spark):
+    full = spark.range(1 << 16).select(F.col("id").alias("ip_start"), F.col("id").alias("ip_end"), F.lit("c").alias("city"))
+    assert range_problems(full).count() == 0
+
+
+def test_shuffle_join_gives_the_same_places(spark):
+    df = spark.createDataFrame([(1, "10.0.0.1"), (2, None), (3, "::1"), (4, "8.8.8.8")], "id int, ip string")
+    got = sorted(tuple(r) for r in with_place(df, ranges_df(spark), broadcast_rows=0).collect())
+    assert got == [(1, "10.0.0.1", "Alda"), (2, None, "unknown"), (3, "::1", "unknown"), (4, "8.8.8.8", "unknown")]
