@@ -54,7 +54,11 @@ def city_top(content: DataFrame, n: int = 3, per_day: bool = True) -> DataFrame:
     pairs of all days compete within a city.  Ties go to the earlier day,
     then the smaller id; tied counts never share a rank.
     """
-    counts = city_views(content)
+    return rank_city_views(city_views(content), n, per_day)
+
+
+def rank_city_views(counts: DataFrame, n: int = 3, per_day: bool = True) -> DataFrame:
+    """:func:`city_top` of hits already counted per day, city and item."""
     if per_day:
         ranked = top_per_group(counts, ["day", "city"], [F.desc("times"), F.asc("cms_id")], n,
                                "times_rank")

@@ -160,7 +160,7 @@ def parse_access_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redate_access_logs(spark: SparkSession, folder: str, new_date: str = "2024-03-10",
-                       files: int = 1) -> DataFrame:
+                       files: int | None = None) -> DataFrame:
     """Formatted lines moved to ``new_date``, stored as one compact table and read back."""
     prepare(spark)
     target = work_path(spark, "redated")

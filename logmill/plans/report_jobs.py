@@ -18,7 +18,8 @@ from logmill.operators import reports as rep
 from logmill.operators.geo import with_place
 from logmill.plans.access_jobs import access_rows, stored_access
 from logmill.session import prepare, work_path
-from logmill.sources.files import read_source, read_table, replace_partitions
+from logmill.sources.day_table import read_days, replace_days
+from logmill.sources.files import read_source, read_table
 from logmill.sources.jdbc import read_jdbc, replace_days_jdbc
 
 # The report day used when a caller gives none, and the content type reported.
@@ -188,52 +189,45 @@ def run_reports(access: DataFrame, target: str | None, day: str | None = None, c
     With ``day`` the city ranking is per day and exactly that day is replaced
     in each report table (an empty result still clears it); without it,
     (day, item) pairs compete within a city and every day of the input is
-    replaced in all three tables.  The filtered input is persisted so the three reports share one
-    scan.  Tables are Parquet under ``target``, partitioned by day, and with
-    ``jdbc_url`` also SQL tables of the same names, each day replaced in one
-    transaction with batched inserts.
+    replaced in all three tables.  The input is aggregated once, per day, city
+    and item; only that is persisted, and all reports derive from it.  Tables
+    lie under ``target`` (see :func:`read_reports`), and with ``jdbc_url`` also
+    in SQL tables of the same names; each table is replaced atomically.
     """
-    content = rep.select_content(access, cms_type, day).persist(StorageLevel.MEMORY_AND_DISK)
+    content = rep.select_content(access, cms_type, day)
+    counts = content.groupBy("day", "city", "cms_id").agg(
+        F.count(F.lit(1)).alias("times"), F.sum("traffic").alias("traffics")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        views = rep.views(content)
-        traffic = rep.traffic(content)
-        city = rep.city_top(content, n, per_day=day is not None).select(*CITY_COLUMNS)
+        views = counts.groupBy("day", "cms_id").agg(F.sum("times").alias("times"))
+        traffic = counts.groupBy("day", "cms_id").agg(F.sum("traffics").alias("traffics"))
+        city = rep.rank_city_views(counts, n, per_day=day is not None).select(*CITY_COLUMNS)
         # Every day the run covers is replaced in all three tables, also where
         # a table has no rows left for it: an all-days ranking can move a
         # city's top pair to another day, and the old day must not keep it.
-        if day is not None:
-            cleared = [day]
-        else:
-            cleared = sorted(r["day"] for r in content.select("day").distinct().collect())
+        covered = counts.select("day").distinct() if day is None else [day]
         tables = ((VIEWS_TABLE, views), (TRAFFIC_TABLE, traffic), (CITY_TABLE, city))
-        for name, df in tables:
-            if target is not None:
-                # Views and traffic have rows for every day of their input, so
-                # only a per-day report (or the ranking) can leave a day empty.
-                vacant = cleared if (day is not None or name == CITY_TABLE) else None
-                replace_partitions(df, f"{target}/{name}", "day", vacant)
-            if jdbc_url is not None:
-                replace_days_jdbc(df, jdbc_url, name, cleared, jdbc_properties,
-                                  column_types=JDBC_COLUMN_TYPES)
+        if target is not None:
+            for name, df in tables:
+                replace_days(df, f"{target}/{name}", covered)
+        if jdbc_url is not None:
+            days = [day] if day is not None else sorted(r["day"] for r in covered.collect())
+            for name, df in tables:
+                replace_days_jdbc(df, jdbc_url, name, days, jdbc_properties, column_types=JDBC_COLUMN_TYPES)
         return [name for name, _ in tables]
     finally:
-        content.unpersist()
+        counts.unpersist()
 
 
 def read_reports(spark: SparkSession, target: str, day: str | None = None) -> DataFrame:
     """The published report tables under ``target`` as one frame (``day`` prunes partitions)."""
-    def load(name, columns):
-        schema = T.StructType([T.StructField(c, t) for c, t in columns])
-        df = spark.read.schema(schema).parquet(f"{target}/{name}")
+    def load(name, schema):
+        df = read_days(spark, f"{target}/{name}", schema)
         return df.filter(F.col("day") == day) if day is not None else df
 
-    views = load(VIEWS_TABLE, [("cms_id", T.LongType()), ("times", T.LongType()), ("day", T.StringType())])
-    traffic = load(TRAFFIC_TABLE, [("cms_id", T.LongType()), ("traffics", T.LongType()),
-                                   ("day", T.StringType())])
-    city = load(CITY_TABLE, [("cms_id", T.LongType()), ("city", T.StringType()),
-                             ("times", T.LongType()), ("times_rank", T.IntegerType()),
-                             ("day", T.StringType())])
-    return _report_rows(views, traffic, city)
+    return _report_rows(load(VIEWS_TABLE, "cms_id BIGINT, times BIGINT, day STRING"),
+                        load(TRAFFIC_TABLE, "cms_id BIGINT, traffics BIGINT, day STRING"),
+                        load(CITY_TABLE, "cms_id BIGINT, city STRING, times BIGINT, times_rank INT, day STRING"))
 
 
 def publish_daily_reports(spark: SparkSession, folder: str, day: str = REPORT_DAY) -> DataFrame:
@@ -252,25 +246,17 @@ def publish_all_days_reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_reports(spark, target)
 
 
-def replace_days(new_rows: DataFrame, target: str, days: list[str] | None = None) -> None:
-    """Replace the days of ``new_rows`` (and ``days``) in a day-partitioned table."""
-    replace_partitions(new_rows, target, "day", days)
-
-
 def replace_report_days(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the daily views report for the days of a new result.
 
-    The published table is copied into a day-partitioned table first; the
-    new views then replace exactly their own days.
+    The published table is loaded into a table of replaceable days first;
+    the new views then replace exactly their own days, in one atomic change.
     """
     prepare(spark)
     target = work_path(spark, "published_views")
-    published = read_table(spark, folder, "published_views").select("cms_id", "times", "day")
-    published.write.mode("overwrite").partitionBy("day").parquet(target)
-    fresh = rep.views(_videos(spark, folder, place=False)).select("cms_id", "times", "day")
-    replace_days(fresh, target)
-    schema = "cms_id BIGINT, times BIGINT, day STRING"
-    return spark.read.schema(schema).parquet(target).select("day", "cms_id", "times")
+    replace_days(read_table(spark, folder, "published_views").select("cms_id", "times", "day"), target)
+    replace_days(rep.views(_videos(spark, folder, place=False)).select("cms_id", "times", "day"), target)
+    return read_days(spark, target, "cms_id BIGINT, times BIGINT, day STRING").select("day", "cms_id", "times")
 
 
 def export_city_top(spark: SparkSession, access: DataFrame, url: str, day: str,

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,46 +97,13 @@ def write_access(df: DataFrame, path: str, codec: str | None = None, compact: bo
     w.parquet(path)
 
 
-def write_compact(df: DataFrame, path: str, files: int = 1, codec: str | None = None) -> None:
-    """Replace an unpartitioned Parquet table, written as ``files`` files."""
-    w = df.repartition(files).write.mode("overwrite")
+def write_compact(df: DataFrame, path: str, files: int | None = None, codec: str | None = None) -> None:
+    """Replace an unpartitioned Parquet table, written as ``files`` files.
+
+    Without ``files``, rows are rebalanced into files of the advisory
+    partition size, so a small table is one file and a large one many.
+    """
+    w = (df.repartition(files) if files else df.hint("rebalance")).write.mode("overwrite")
     if codec:
         w = w.option("compression", codec)
     w.parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_col: str,
-                       cleared: list[str] | None = None) -> None:
-    """Replace the partitions of ``df`` in a Parquet table, leaving the others.
-
-    Spark's dynamic partition overwrite stages the new files and swaps each
-    written partition at job commit; rows are rebalanced by the partition
-    column first, so each partition gets files of a sensible size.  Values in ``cleared`` for which ``df``
-    has no rows are emptied too (an empty result still replaces its day):
-    the write observes a row count per cleared value, and each empty one gets
-    a static overwrite with no rows.
-    """
-    cleared = list(cleared or [])
-    # Aggregated results are small: rebalancing by the partition column gives
-    # one file per small partition and splits a large one, instead of one file
-    # per task and partition.
-    out = df.hint("rebalance", partition_col)
-    obs = None
-    if cleared:
-        obs = Observation("cleared")
-        out = out.observe(obs, *[F.count_if(F.col(partition_col) == F.lit(v)).alias(f"n{i}")
-                                for i, v in enumerate(cleared)])
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    if obs is None:
-        return
-    counts = obs.get
-    empty = df.sparkSession.createDataFrame([], df.drop(partition_col).schema)
-    vacant = [v for i, v in enumerate(cleared) if counts[f"n{i}"] == 0]
-
-    def clear(value: str) -> None:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
-
-    # Each clearing is a tiny job of its own; run them side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(vacant)))) as pool:
-        list(pool.map(clear, vacant))

@@ -1,30 +1,50 @@
 """Publishing: day replacement is idempotent and an empty result clears its day."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from logmill.plans.report_jobs import read_reports, run_reports
-from logmill.sources.files import replace_partitions
-from logmill.sources.jdbc import read_jdbc, replace_days_jdbc
+from logmill.sources.day_table import read_days, replace_days
+from logmill.sources.jdbc import copy_statement, delete_day_statement, quoting, read_jdbc, replace_days_jdbc
 from logmill.plans.access_jobs import access_rows
 
 SCHEMA = "cms_id bigint, times bigint, day string"
 
 
-def test_replace_partitions_leaves_other_days(spark, scratch):
+def rows_of(spark, target):
+    return sorted(tuple(r) for r in read_days(spark, target, SCHEMA).collect())
+
+
+def test_replaced_days_leave_the_others(spark, scratch):
     target = f"{scratch}/views"
-    spark.createDataFrame([(1, 5, "d1"), (2, 6, "d2")], SCHEMA).write.partitionBy("day").parquet(target)
+    replace_days(spark.createDataFrame([(1, 5, "d1"), (2, 6, "d2"), (4, 4, None)], SCHEMA), target)
     new = spark.createDataFrame([(3, 7, "d2")], SCHEMA)
-    replace_partitions(new, target, "day")
-    replace_partitions(new, target, "day")
-    rows = {tuple(r) for r in spark.read.schema(SCHEMA).parquet(target).collect()}
-    assert rows == {(1, 5, "d1"), (3, 7, "d2")}
+    replace_days(new, target)
+    replace_days(new, target)
+    assert rows_of(spark, target) == [(1, 5, "d1"), (3, 7, "d2"), (4, 4, None)]
 
 
 def test_empty_result_clears_its_day(spark, scratch):
     target = f"{scratch}/views"
-    spark.createDataFrame([(1, 5, "d1"), (2, 6, "d2")], SCHEMA).write.partitionBy("day").parquet(target)
-    replace_partitions(spark.createDataFrame([], SCHEMA), target, "day", ["d2"])
-    assert {tuple(r) for r in spark.read.schema(SCHEMA).parquet(target).collect()} == {(1, 5, "d1")}
+    replace_days(spark.createDataFrame([(1, 5, "d1"), (2, 6, "d2")], SCHEMA), target)
+    replace_days(spark.createDataFrame([], SCHEMA), target, ["d2"])
+    assert rows_of(spark, target) == [(1, 5, "d1")]
+
+
+def test_replacement_that_fails_before_its_commit_changes_nothing(spark, scratch):
+    target = f"{scratch}/views"
+    replace_days(spark.createDataFrame([(1, 5, "d1"), (2, 6, "d2")], SCHEMA), target)
+    failing = spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("string").alias("day"))
+    with pytest.raises(Exception, match="made to fail"):  # rows are written, their days cannot be named
+        replace_days(spark.createDataFrame([(9, 9, "d1")], SCHEMA), target, failing)
+    assert rows_of(spark, target) == [(1, 5, "d1"), (2, 6, "d2")]
+
+
+def test_statements_quote_names_as_the_database_does(spark):
+    quote = quoting(spark, "jdbc:mysql://db.example/reports")
+    assert delete_day_statement(quote, "topn", "day") == "DELETE FROM topn WHERE `day` = ?"
+    assert copy_statement(quote, "topn", "stage", ["day", "times"]) == (
+        "INSERT INTO topn (`day`, `times`) SELECT `day`, `times` FROM stage")
 
 
 def test_publishing_twice_equals_once(spark, data_dir, scratch):
