@@ -146,10 +146,9 @@ def valid_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Drop messages that are no known event and startups without user or app."""
     v = F.col(value_col)
     known = v.contains("appVersion") | v.contains("currentPage") | v.contains("errorMajor")
-    parsed = parse_event(v, ["userId", "appId"])
-    startup_ok = is_object(parsed) & parsed["userId"].isNotNull() & parsed["appId"].isNotNull()
-    keep = F.coalesce(known & (~v.contains("appVersion") | startup_ok), F.lit(False))
-    return messages.filter(keep)
+    parsed = evaluate_once(messages.filter(known).select("*", parse_event(v, ["userId", "appId"]).alias("_e")))
+    startup_ok = is_object("_e") & F.col("_e.userId").isNotNull() & F.col("_e.appId").isNotNull()
+    return parsed.filter(~v.contains("appVersion") | F.coalesce(startup_ok, F.lit(False))).drop("_e")
 
 
 def lookup_counts(keys: DataFrame, counters: DataFrame) -> DataFrame:

@@ -35,12 +35,6 @@ def city_launch_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ev.launch_counts(_launches(spark, folder))
 
 
-def merge_launch_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored launch counters plus the launches of the message table."""
-    new = ev.launch_counts(_launches(spark, folder))
-    return ev.merge_counters(read_table(spark, folder, "launch_counters"), new)
-
-
 def lookup_launch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored counter of each requested key; a missing key reads 0."""
     prepare(spark)

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from logmill.plans import access_jobs, event_jobs, report_jobs, sql_reports
+from logmill.plans import access_jobs, counter_jobs, event_jobs, report_jobs, sql_reports
 from logmill.plans.duckdb_sql import ORACLES
 
 JOBS = {
@@ -15,7 +15,7 @@ JOBS = {
     for module in (access_jobs, event_jobs, report_jobs, sql_reports)
     for name, fn in vars(module).items()
     if name in ORACLES and callable(fn)
-}
+} | {"merge_launch_counters": counter_jobs.merge_launch_counters_job}
 
 
 def _norm(v):
