@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,22 @@ from logmill.operators.geo import range_problems, with_city, with_place
 from logmill.session import prepare, work_path
 from logmill.sources.files import (
     ACCESS_SCHEMA,
+    balanced,
     read_access,
+    read_lines,
     read_source,
     read_table,
     write_compact,
     write_tsv,
 )
 
+log = logging.getLogger(__name__)
+
+
+def raw_lines(spark: SparkSession, folder: str, logs: str | None = None) -> DataFrame:
+    """Raw log lines: of the text files that ``logs`` names (a file, folder or glob), else of the table in ``folder``."""
+    return balanced(read_lines(spark, logs)) if logs else read_source(spark, folder, "access_lines")
+
 
 def access_facts(lines: DataFrame, ranges: DataFrame, prefix: str = SITE_PREFIX,
                  places=("city",)) -> DataFrame:
@@ -96,12 +107,13 @@ def build_access_fact_job(lines: DataFrame, ranges: DataFrame, base: str,
     return store_facts(judged, ranges, base, keep, codec, compact)
 
 
-def build_access_fact(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
-    """Build and store the access fact from raw lines; return it read back."""
+def build_access_fact(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX,
+                      logs: str | None = None) -> DataFrame:
+    """Build and store the access fact from raw lines (see :func:`raw_lines`); return it read back."""
     prepare(spark)
     base = work_path(spark, "access_fact")
-    build_access_fact_job(read_source(spark, folder, "access_lines"),
-                          read_table(spark, folder, "ip_ranges"), base, prefix)
+    build_access_fact_job(raw_lines(spark, folder, logs), read_table(spark, folder, "ip_ranges"), base, prefix,
+                          compact=True)
     return read_access(spark, fact_path(base))
 
 
@@ -123,11 +135,15 @@ def format_job(lines: DataFrame, target: str, url_token: int = 11) -> int:
     return seen.get["n"] - written.get["n"]
 
 
-def format_access_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Formatted rows (time, url, traffic, ip) of raw lines, also written as TSV."""
+def format_access_logs(spark: SparkSession, folder: str, logs: str | None = None) -> DataFrame:
+    """Formatted rows (time, url, traffic, ip) of raw lines (see :func:`raw_lines`), also written as TSV.
+
+    The number of lines left out is logged.
+    """
     prepare(spark)
-    lines = read_source(spark, folder, "access_lines")
-    format_job(lines, work_path(spark, "formatted"))
+    lines = raw_lines(spark, folder, logs)
+    left_out = format_job(lines, work_path(spark, "formatted"))
+    log.info("%d lines with too few tokens left out", left_out)
     return acc.format_raw(lines)
 
 

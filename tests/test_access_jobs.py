@@ -8,6 +8,7 @@ from logmill.plans.access_jobs import (
     build_access_fact_job,
     clean_access_job,
     fact_path,
+    format_access_logs,
     read_rejects,
 )
 from logmill.sources.files import read_access
@@ -74,3 +75,11 @@ def test_compacted_fact_with_a_codec(spark, data_dir, scratch):
     assert files and all(".gz." in f for f in files)
     assert len(files) == len(days)
     assert read_access(spark, fact_dir).count() == counts["kept"]
+
+
+def test_text_logs_give_the_same_rows_as_the_table(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(f"{folder}/access_lines.parquet").select("value").filter("value IS NOT NULL")
+    lines.write.text(f"{scratch}/logs")
+    table = sorted(map(tuple, format_access_logs(spark, folder).collect()), key=str)
+    assert table and sorted(map(tuple, format_access_logs(spark, folder, logs=f"{scratch}/logs").collect()), key=str) == table
