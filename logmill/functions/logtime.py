@@ -37,6 +37,14 @@ def log_time_ms(raw) -> Column:
     return F.coalesce(F.unix_millis(_raw_timestamp(raw)), F.lit(0).cast("bigint"))
 
 
+def utc_time(time, zone: str) -> Column:
+    """A formatted time of ``zone`` (like ``+08:00``) in UTC; text of another form or without a real time gives the epoch."""
+    time = _col(time)
+    exact = F.when(time.rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), F.concat(time, F.lit(zone)))
+    ts = F.try_to_timestamp(exact, F.lit(FORMATTED_TIME_PATTERN + "XXX"))
+    return F.date_format(F.coalesce(ts, F.timestamp_seconds(F.lit(0))), FORMATTED_TIME_PATTERN)
+
+
 def day_key(time) -> Column:
     """``yyyyMMdd`` day key: the first ten characters of a formatted time, dashes removed."""
     return F.replace(F.substring(_col(time), 1, 10), F.lit("-"), F.lit(""))

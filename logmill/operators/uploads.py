@@ -67,7 +67,8 @@ ERROR = EventKind("error", "/logs/errorLogs", 2, _BASE + (
 KINDS = {k.name: k for k in (STARTUP, PAGE, ERROR)}
 
 
-def _typed(c: Column, field: Field) -> Column:
+def typed(c: Column, field: Field) -> Column:
+    """Text ``c`` as the type of ``field``, with its default when missing."""
     if field.kind == "int":
         out = signed_int(c)
     elif field.kind == "bigint":
@@ -85,7 +86,7 @@ def bind(bodies: DataFrame, kind: EventKind, body_col: str = "body", keep=("requ
     parsed = evaluate_once(bodies.select(*keep, parse_event(F.col(body_col), wires).alias("_e")))
     return parsed.filter(is_object("_e")).select(
         *keep,
-        *[_typed(F.col(f"_e.{f.wire}"), f).alias(f.column) for f in kind.fields],
+        *[typed(F.col(f"_e.{f.wire}"), f).alias(f.column) for f in kind.fields],
         F.coalesce(signed_int(F.col("_e.type")), F.lit(kind.type_code)).alias("type"),
     )
 
@@ -116,7 +117,7 @@ def canonical_events(requests: DataFrame, body_col: str = "body",
     )).filter(is_object("_e"))
     kind = value = None
     for k in KINDS.values():
-        typed = [(f.wire, _typed(F.col(f"_e.{f.wire}"), f)) for f in k.fields]
+        typed = [(f.wire, typed(F.col(f"_e.{f.wire}"), f)) for f in k.fields]
         typed.append(("type", F.coalesce(signed_int(F.col("_e.type")), F.lit(k.type_code))))
         typed.sort(key=lambda pair: pair[0])
         json = F.to_json(F.struct(*[c.alias(w) for w, c in typed]))

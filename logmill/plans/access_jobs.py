@@ -70,6 +70,18 @@ def read_rejects(spark: SparkSession, base: str, keep=()) -> DataFrame:
     return spark.read.parquet(reject_path(base)).select(*keep, "value", "reason")
 
 
+def by_status(judged: DataFrame, ranges: DataFrame, keep=()) -> DataFrame:
+    """Judged lines with their city and ``status``: the fact, or rejects with line and reason; ``keep`` names columns to carry."""
+    usable = F.col("reason").isNull()
+    return with_city(judged, ranges).select(
+        *keep,
+        *[F.when(usable, F.col(c)).alias(c) if c == "city" else F.col(c) for c in ACCESS_SCHEMA.fieldNames()],
+        F.when(~usable, F.col("value")).alias("value"),
+        "reason",
+        F.when(usable, F.lit(FACT_STATUS)).otherwise(F.lit(REJECT_STATUS)).alias("status"),
+    )
+
+
 def store_facts(judged: DataFrame, ranges: DataFrame, base: str, keep_reject=(),
                 codec: str | None = None, compact: bool = False) -> dict:
     """Write the fact and the rejected lines of a judged frame in one pass.
@@ -81,14 +93,9 @@ def store_facts(judged: DataFrame, ranges: DataFrame, base: str, keep_reject=(),
     cached: the counts come from observing that write.
     """
     obs = Observation("stored")
-    usable = F.col("reason").isNull()
-    rows = with_city(judged, ranges).select(
-        *keep_reject,
-        *[F.when(usable, F.col(c)).alias(c) if c == "city" else F.col(c) for c in ACCESS_SCHEMA.fieldNames()],
-        F.when(~usable, F.col("value")).alias("value"),
-        "reason",
-        F.when(usable, F.lit(FACT_STATUS)).otherwise(F.lit(REJECT_STATUS)).alias("status"),
-    ).observe(obs, F.count_if(usable).alias("kept"), F.count_if(~usable).alias("rejected"))
+    fact = F.col("status") == FACT_STATUS
+    rows = by_status(judged, ranges, keep_reject).observe(
+        obs, F.count_if(fact).alias("kept"), F.count_if(~fact).alias("rejected"))
     if compact:
         rows = rows.hint("rebalance", "status", "day")
     w = rows.write.mode("overwrite").partitionBy("status", "day")

@@ -517,6 +517,105 @@ HOURLY_LAUNCHES_SQL = f"""WITH {LAUNCH_CTES}
 SELECT CAST(hour(epoch_ms(start_time_in_ms)) AS INTEGER) AS hour, app_platform, count(*) AS launches
 FROM launches GROUP BY 1, 2"""
 
+# ------------------------------------------------------------------ users and site
+
+_FIELDS = {
+    "user_id": ("012", _txt("userId")), "app_id": ("012", _txt("appId")), "app_platform": ("012", _txt("appPlatform")),
+    "app_version": ("0", _txt("appVersion")), "start_time_in_ms": ("0", _num("startTimeInMs")),
+    "active_time_in_ms": ("0", _num("activeTimeInMs")), "city": ("0", _txt("city")),
+    "current_page": ("1", _txt("currentPage")), "next_page": ("1", _txt("nextPage")),
+    "page_view_cnt_in_session": ("1", f"coalesce({_num('pageViewCntInSession', cast='INTEGER')}, 0)"),
+    "page_visit_index": ("1", f"coalesce({_num('pageVisitIndex', cast='INTEGER')}, 0)"),
+    "stay_duration_in_secs": ("1", f"coalesce({_num('stayDurationInSecs')}, 0)"),
+    "error_major": ("2", _txt("errorMajor")), "error_in_detail": ("2", _txt("errorInDetail")),
+    "create_time_in_ms": ("12", f"coalesce({_num('createTimeInMs')}, CASE WHEN {_txt('type')} = '1' THEN 0 END)"),
+}
+
+EVENT_CTES = _MSG + f""",
+events AS (
+  SELECT min(record_id) AS record_id, CAST({_txt('type')} AS INTEGER) AS type,
+         {", ".join(f"CASE WHEN contains('{kinds}', {_txt('type')}) THEN {value} END AS {name}" for name, (kinds, value) in _FIELDS.items())}
+  FROM msg WHERE j IS NOT NULL AND {_txt('type')} IN ('0', '1', '2') GROUP BY value, j
+)"""
+
+EVENT_FACT_SQL = f"""WITH {EVENT_CTES}
+SELECT *, strftime(epoch_ms(CASE WHEN type = 0 THEN start_time_in_ms ELSE create_time_in_ms END), '%Y-%m-%d') AS date
+FROM events"""
+
+PAGE_SESSIONS_SQL = f"""WITH {EVENT_CTES},
+ordered AS (
+  SELECT *, lag(page_visit_index) OVER w AS before FROM events WHERE type = 1 AND user_id IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY create_time_in_ms, record_id)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN page_visit_index > before THEN 0 ELSE 1 END) OVER (
+    PARTITION BY user_id ORDER BY create_time_in_ms, record_id ROWS UNBOUNDED PRECEDING) AS session_no FROM ordered
+)
+SELECT user_id, CAST(session_no AS BIGINT) AS session_no, min(create_time_in_ms) AS start_time_in_ms, count(*) AS pages,
+       CAST(sum(stay_duration_in_secs) AS BIGINT) AS stay_secs
+FROM numbered GROUP BY user_id, session_no"""
+
+LAUNCH_RETENTION_SQL = f"""WITH {LAUNCH_CTES},
+days AS (SELECT DISTINCT user_id, CAST(date AS DATE) AS d FROM launches WHERE user_id IS NOT NULL),
+firsts AS (SELECT user_id, min(d) AS f FROM days GROUP BY user_id),
+sizes AS (SELECT f, count(*) AS new_users FROM firsts GROUP BY f)
+SELECT strftime(f, '%Y-%m-%d') AS first_date, CAST(d - f AS INTEGER) AS day_number, count(*) AS users, new_users,
+       count(*) / new_users AS share
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (f) GROUP BY f, d, new_users"""
+
+WEEKLY_LIFECYCLE_SQL = f"""WITH {LAUNCH_CTES},
+w AS (SELECT DISTINCT user_id, (start_time_in_ms // 86400000 + 4) // 7 AS n FROM launches WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(n) AS first_n FROM w GROUP BY user_id),
+j AS (SELECT w.n, w.n = first_n AS fresh, b.n IS NOT NULL AS stayed
+      FROM w JOIN f USING (user_id) LEFT JOIN w b ON b.user_id = w.user_id AND b.n = w.n - 1),
+gone AS (SELECT a.n + 1 AS n, count(*) AS lost FROM w a ANTI JOIN w b ON b.user_id = a.user_id AND b.n = a.n + 1 GROUP BY 1)
+SELECT (n * 7 - 4) * 86400000 AS week_begin, count(*) AS active_users, count(*) FILTER (fresh) AS new_users,
+       count(*) FILTER (stayed) AS retained_users, count(*) FILTER (NOT fresh AND NOT stayed) AS returning_users,
+       coalesce(any_value(lost), 0) AS lost_users
+FROM j LEFT JOIN gone USING (n) GROUP BY n"""
+
+ERRORS_BY_VERSION_SQL = f"""WITH {LAUNCH_CTES}{ERROR_CTES.removeprefix(_MSG)},
+traced AS (
+  SELECT e.record_id, e.app_id, e.user_id, max({{'t': l.start_time_in_ms, 'r': l.record_id, 'v': l.app_version}}).v AS app_version
+  FROM errs e LEFT JOIN launches l ON l.user_id = e.user_id AND l.app_id = e.app_id AND l.start_time_in_ms <= e.ct
+  WHERE e.ct IS NOT NULL GROUP BY e.record_id, e.app_id, e.user_id
+),
+both_kinds AS (
+  SELECT app_id, app_version, NULL AS user_id, 1 AS l, 0 AS e FROM launches
+  UNION ALL SELECT app_id, app_version, user_id, 0, 1 FROM traced
+)
+SELECT app_id, app_version, CAST(sum(l) AS BIGINT) AS launches, CAST(sum(e) AS BIGINT) AS errors,
+       count(DISTINCT user_id) AS users, CASE WHEN sum(l) > 0 THEN sum(e) / sum(l) END AS errors_per_launch
+FROM both_kinds GROUP BY app_id, app_version"""
+
+SITE_FACT_SQL = f"""SELECT 'access_lines' AS source, * FROM ({ACCESS_FACT_SQL})
+UNION ALL
+SELECT 'access_tsv', url, cms_type, cms_id, traffic, ip, city, utc, replace(substr(utc, 1, 10), '-', '') FROM (
+  SELECT *, CASE WHEN regexp_full_match(time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  AND TRY_CAST(time AS TIMESTAMP) IS NOT NULL
+            THEN strftime(TRY_CAST(time AS TIMESTAMP) - INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S')
+            ELSE '1970-01-01 00:00:00' END AS utc
+  FROM ({CLEAN_ACCESS_SQL}))"""
+
+SITE_VISITS_SQL = _with_access("""
+, hits AS (SELECT *, epoch(CAST(time AS TIMESTAMP)) AS s FROM access WHERE time <> '1970-01-01 00:00:00'),
+paused AS (SELECT *, s - lag(s) OVER (PARTITION BY ip ORDER BY s) AS pause FROM hits),
+numbered AS (SELECT *, sum(CASE WHEN pause <= 1800 THEN 0 ELSE 1 END) OVER (
+  PARTITION BY ip ORDER BY s RANGE UNBOUNDED PRECEDING) AS visit FROM paused)
+SELECT ip, any_value(city) AS city, min(time) AS start_time, max(time) AS end_time, count(*) AS hits,
+       CAST(sum(traffic) AS BIGINT) AS traffic,
+       count(DISTINCT cms_type || '/' || cms_id) FILTER (cms_type <> '') AS items
+FROM numbered GROUP BY ip, visit""")
+
+AUDITED_VIEWS_SQL = _with_access("""
+, now AS (SELECT day, cms_id, count(*) AS times FROM videos GROUP BY day, cms_id)
+SELECT day, cms_id, coalesce(p.times, 0) AS published_times, coalesce(n.times, 0) AS current_times,
+       coalesce(n.times, 0) - coalesce(p.times, 0) AS difference
+FROM published_views p FULL JOIN now n USING (day, cms_id)
+WHERE coalesce(n.times, 0) <> coalesce(p.times, 0)
+  AND day IN (SELECT day FROM published_views) AND day IN (SELECT day FROM now)""")
+
+
 # Query name -> DuckDB statement of its result.
 ORACLES = {
     "format_access_logs": FORMATTED_ACCESS_LOGS_SQL,
@@ -587,4 +686,12 @@ ORACLES = {
     "live_page_visit_counts": LIVE_PAGE_TOTALS_SQL,
     "archive_app_events": ARCHIVED_MESSAGES_SQL,
     "resume_event_archive": ARCHIVED_MESSAGES_SQL,
+    "build_event_fact": EVENT_FACT_SQL,
+    "page_sessions": PAGE_SESSIONS_SQL,
+    "launch_retention": LAUNCH_RETENTION_SQL,
+    "weekly_user_lifecycle": WEEKLY_LIFECYCLE_SQL,
+    "errors_by_app_version": ERRORS_BY_VERSION_SQL,
+    "build_site_fact": SITE_FACT_SQL,
+    "site_visits": SITE_VISITS_SQL,
+    "audit_published_views": AUDITED_VIEWS_SQL,
 }

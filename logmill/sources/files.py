@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logmill.session import work_path
+
 ACCESS_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType()),
@@ -51,6 +53,17 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return balanced(read_table(spark, folder, name), SOURCE_KEYS.get(name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the session's checkpoint folder and read back.
+
+    Several readers then do not compute it again, and a lost executor costs
+    only the stages since.
+    """
+    path, schema = work_path(df.sparkSession, name), df.schema
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Log lines (``value``) from a file, a folder or a glob."""
     return spark.read.text(path)

@@ -7,12 +7,12 @@ from collections import Counter
 import duckdb
 import pytest
 
-from logmill.plans import access_jobs, counter_jobs, event_jobs, report_jobs, sql_reports
+from logmill.plans import access_jobs, counter_jobs, event_jobs, report_jobs, site_jobs, sql_reports, user_jobs
 from logmill.plans.duckdb_sql import ORACLES
 
 JOBS = {
     name: fn
-    for module in (access_jobs, event_jobs, report_jobs, sql_reports)
+    for module in (access_jobs, event_jobs, report_jobs, sql_reports, site_jobs, user_jobs)
     for name, fn in vars(module).items()
     if name in ORACLES and callable(fn)
 } | {"merge_launch_counters": counter_jobs.merge_launch_counters_job}
