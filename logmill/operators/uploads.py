@@ -117,10 +117,10 @@ def canonical_events(requests: DataFrame, body_col: str = "body",
     )).filter(is_object("_e"))
     kind = value = None
     for k in KINDS.values():
-        typed = [(f.wire, typed(F.col(f"_e.{f.wire}"), f)) for f in k.fields]
-        typed.append(("type", F.coalesce(signed_int(F.col("_e.type")), F.lit(k.type_code))))
-        typed.sort(key=lambda pair: pair[0])
-        json = F.to_json(F.struct(*[c.alias(w) for w, c in typed]))
+        fields = [(f.wire, typed(F.col(f"_e.{f.wire}"), f)) for f in k.fields]
+        fields.append(("type", F.coalesce(signed_int(F.col("_e.type")), F.lit(k.type_code))))
+        fields.sort(key=lambda pair: pair[0])
+        json = F.to_json(F.struct(*[c.alias(w) for w, c in fields]))
         hit = F.col("endpoint") == k.endpoint
         kind = F.when(hit, F.lit(k.name)) if kind is None else kind.when(hit, F.lit(k.name))
         value = F.when(hit, json) if value is None else value.when(hit, json)
