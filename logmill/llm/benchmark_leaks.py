@@ -1,10 +1,11 @@
 """Benchmark questions that leaked into documents, also with other numbers or names.
 
 Texts are read as templates: numbers, names and units become typed
-placeholders, all other words count in lower case and without punctuation.  A
-name is a capitalised word inside a sentence; a unit is one of ``UNITS`` right
-after a number.  Windows of eight template words of a document are hash-joined
-with those of the benchmark.  Matches at the same distance between document
+placeholders, all other words count without case and punctuation.  A name is a
+capitalised word inside a sentence; a unit is one of ``UNITS`` right after a
+number.  Texts in capitals or in small letters show no names, so each text is
+also read with its names as plain words.  Windows of eight words of a document,
+read either way, are hash-joined with those of the benchmark.  Matches at the same distance between document
 and question are one occurrence.  What fills the placeholders there must map
 one to one between the two, which tells a re-parameterised question from a
 text of similar build.
@@ -22,6 +23,8 @@ its false hits end in the join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,67 +57,99 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
-def template(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word its template hash, its own hash and whether it is a placeholder; and where each row begins."""
+def _word_bytes(data: np.ndarray) -> np.ndarray:
     word = _WORD[data]
     if len(data) > 2:  # 3.14 and 1,000 are one number each
         point = (data[1:-1] == 46) | (data[1:-1] == 44)
         word[1:-1] |= point & _DIGIT[data[:-2]] & _DIGIT[data[2:]]
-    starts, ends, first = word_bounds(data, rows, word)
-    own = word_hashes(data, starts, ends)
+    return word
+
+
+def _folded_hashes(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One hash per word whatever its case; folding changes neither the number of words nor their order."""
+    if (data > 127).any():
+        texts = [data[a:b].tobytes().decode("utf-8", "surrogateescape").casefold() for a, b in zip(rows[:-1], rows[1:])]
+        folded = [text.encode("utf-8", "surrogateescape") for text in texts]
+        data, rows = np.frombuffer(b"".join(folded), np.uint8), np.cumsum([0, *map(len, folded)])
+    starts, ends, _ = word_bounds(data, rows, _word_bytes(data))
+    return word_hashes(data, starts, ends)
+
+
+@dataclass
+class Words:
+    """The words of a block of texts: own hashes, which are numbers or units, which are names, and where each text begins."""
+
+    own: np.ndarray
+    number: np.ndarray
+    unit: np.ndarray
+    name: np.ndarray
+    first: np.ndarray
+
+    def readings(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Template hashes and placeholders, with names as placeholders and with names as plain words."""
+        plain = np.where(self.number, _NUMBER, np.where(self.unit, _UNIT, self.own))
+        values = self.number | self.unit
+        return [(np.where(self.name, _NAME, plain), values | self.name), (plain, values)]
+
+
+def read_words(data: np.ndarray, rows: np.ndarray) -> Words:
+    starts, ends, first = word_bounds(data, rows, _word_bytes(data))
+    own = _folded_hashes(data, rows)
     digits, stops = (np.concatenate([[0], np.cumsum(x)]) for x in (_DIGIT[data] | ~_WORD[data], _STOP[data]))
     number = digits[ends] - digits[starts] == ends - starts
+    opening = first[:-1][first[:-1] < len(starts)]
     inside = np.zeros(len(starts), bool)
     inside[1:] = stops[starts[1:]] == stops[ends[:-1]]
-    inside[first[:-1][first[:-1] < len(starts)]] = False
-    name = inside & _UPPER[data[starts]] & ~number
+    inside[opening] = False
     unit = np.zeros(len(starts), bool)
     if len(starts):
         unit[1:] = number[:-1] & (_UNIT_HASHES[np.searchsorted(_UNIT_HASHES, own[1:]) % len(_UNIT_HASHES)] == own[1:])
-    unit[first[:-1][first[:-1] < len(starts)]] = False
-    name &= ~unit
-    return np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, own))), own, number | name | unit, first
+    unit[opening] = False
+    unit &= ~number
+    return Words(own, number, unit, inside & _UPPER[data[starts]] & ~number & ~unit, first)
 
 
-def _windows(marks: np.ndarray, placeholder: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the windows of ``n`` words and whether enough of their words are literal."""
+def _windows(marks: np.ndarray, placeholder: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the windows of ``n`` words that lie in one text and are literal enough."""
     if len(marks) < n:
-        return np.zeros(0, np.uint64), np.zeros(0, bool)
+        return np.zeros(0, np.uint64), np.zeros(0, int)
     slots = np.concatenate([[0], np.cumsum(placeholder)])
-    return shingle_hashes(marks, n), 2 * (slots[n:] - slots[:-n]) <= n
+    whole = np.arange(n, len(marks) + 1) <= np.repeat(first[1:], np.diff(first))[: len(marks) - n + 1]
+    at = np.flatnonzero(whole & (2 * (slots[n:] - slots[:-n]) <= n))
+    return shingle_hashes(marks, n)[at], at
 
 
-_FIELDS = "hash bigint, at bigint, slots array<bigint>"
-
-
-def _rows(ids, hashes, at, own, placeholder, n, more=()):
-    slots = [own[i : i + n][placeholder[i : i + n]].view(np.int64) for i in at]
-    return [ids, pa.array(hashes.view(np.int64)), pa.array(at), pa.array(slots, pa.list_(pa.int64())), *more]
+def _lists(values: np.ndarray, at: np.ndarray, n: int) -> pa.Array:
+    """The ``n`` values from each place on."""
+    flat = pa.array(values[at[:, None] + np.arange(n)].ravel())
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * n, pa.int32()), flat)
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Template windows of all questions: item_id, hash, at, slots, window (its words) and of (windows of the question)."""
+    """Windows of all questions: item_id, hash, at, words, slots (which are placeholders), window (its words) and of (windows of the question)."""
 
     def read(batches):
         for batch in batches:
             for row, data, rows in text_blocks(batch.column(1)):
-                marks, own, placeholder, first = template(data, rows)
-                for i, (lo, hi) in enumerate(zip(first[:-1], first[1:])):
+                words = read_words(data, rows)
+                slots = words.number | words.unit | words.name
+                for i, (lo, hi) in enumerate(zip(words.first[:-1], words.first[1:])):
                     n = min(WINDOW, hi - lo)
                     if n < SHORTEST:
                         continue
-                    opened, taken = marks[lo:hi].copy(), placeholder[lo:hi].copy()
+                    texts = [(marks[lo:hi], placeholder[lo:hi]) for marks, placeholder in words.readings()]
+                    opened, taken = texts[0][0].copy(), texts[0][1].copy()
                     opened[0], taken[0] = _NAME, True  # inside a document the first word can look like a name
-                    for m, p in ((marks[lo:hi], placeholder[lo:hi]), (opened, taken)):
-                        hashes, literal = _windows(m, p, n)
-                        at = np.flatnonzero(literal)
-                        at = at if m is not opened else at[at == 0]
+                    for marks, placeholder in (*texts, (opened, taken)):
+                        hashes, at = _windows(marks, placeholder, np.array([0, hi - lo]), n)
                         ids = batch.column(0).take(pa.array(np.full(len(at), row + i)))
-                        more = [pa.array(np.full(len(at), v)) for v in (n, hi - lo - n + 1)]
-                        yield pa.RecordBatch.from_arrays(_rows(ids, hashes[at], at, own[lo:hi], p, n, more), ["item_id", "hash", "at", "slots", "window", "of"])
+                        found = [pa.array(hashes.view(np.int64)), pa.array(at), _lists(words.own[lo:hi].view(np.int64), at, n), _lists(slots[lo:hi], at, n)]
+                        sizes = [pa.array(np.full(len(at), v)) for v in (n, hi - lo - n + 1)]
+                        yield pa.RecordBatch.from_arrays([ids, *found, *sizes], ["item_id", "hash", "at", "words", "slots", "window", "of"])
 
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    return benchmark.select("item_id", "text").mapInArrow(read, f"item_id {kind}, {_FIELDS}, window bigint, of bigint").distinct()
+    fields = f"item_id {kind}, hash bigint, at bigint, words array<bigint>, slots array<boolean>, window bigint, of bigint"
+    return benchmark.select("item_id", "text").mapInArrow(read, fields).distinct()
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -139,30 +174,32 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id")
     def look_up(batches):
         for batch in batches:
             for row, data, rows in text_blocks(batch.column(1)):
-                marks, own, placeholder, first = template(data, rows)
-                last = np.repeat(first[1:], np.diff(first))
+                words = read_words(data, rows)
                 for n in lengths:
-                    hashes, literal = _windows(marks, placeholder, n)
-                    if not len(hashes):
-                        continue
-                    bit = (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
-                    hit = (bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
-                    at = np.flatnonzero(literal & (hit == 1) & (np.arange(len(hashes)) + n <= last[: len(hashes)]))
-                    text = np.searchsorted(first, at, "right") - 1
-                    out = _rows(batch.column(0).take(pa.array(row + text)), hashes[at], at, own, placeholder, n)
-                    out[2] = pa.array(at - first[text])
-                    yield pa.RecordBatch.from_arrays(out, [key, "hash", "at", "slots"])
+                    known = np.zeros(0, np.uint64)
+                    for marks, placeholder in words.readings():
+                        hashes, at = _windows(marks, placeholder, words.first, n)
+                        bit = (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
+                        hit = (bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                        hashes, at = hashes[hit], at[hit]
+                        new = ~np.isin(hashes + at.astype(np.uint64), known)  # windows without names read the same both ways
+                        known = hashes + at.astype(np.uint64)
+                        hashes, at = hashes[new], at[new]
+                        text = np.searchsorted(words.first, at, "right") - 1
+                        out = [batch.column(0).take(pa.array(row + text)), pa.array(hashes.view(np.int64)), pa.array(at - words.first[text])]
+                        yield pa.RecordBatch.from_arrays([*out, _lists(words.own.view(np.int64), at, n)], [key, "hash", "at", "words"])
 
     kind = docs.schema[key].dataType.simpleString()
-    found = docs.select(key, "text").mapInArrow(look_up, f"`{key}` {kind}, {_FIELDS}")
-    item = items.select("item_id", "hash", "of", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    matches = found.join(item, "hash").withColumn("pair", F.explode_outer(F.arrays_zip("item_slots", "slots")))
+    found = docs.select(key, "text").mapInArrow(look_up, f"`{key}` {kind}, hash bigint, at bigint, words array<bigint>")
+    item = items.select("item_id", "hash", "of", F.col("at").alias("item_at"), F.col("words").alias("item_words"), "slots")
+    pairs = F.arrays_zip("item_words", "words", "slots")
+    matches = found.join(item, "hash").withColumn("pairs", F.filter(pairs, lambda p: p["slots"] | (p["item_words"] != p["words"])))
     occurrence = matches.groupBy(key, "item_id", "of", (F.col("at") - F.col("item_at")).alias("first_word")).agg(
         F.count_distinct("item_at").alias("windows"),
-        F.collect_set("pair").alias("pairs"),  # at most the question's placeholders
+        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),  # at most the question's placeholders
     )
-    sides = [F.size(F.array_distinct(F.transform("pairs", lambda p: p[name]))) for name in ("item_slots", "slots")]
-    changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["slots"]))
+    sides = [F.size(F.array_distinct(F.transform("pairs", lambda p: p[name]))) for name in ("item_words", "words")]
+    changed = F.size(F.filter("pairs", lambda p: p["item_words"] != p["words"]))
     whole = F.col("windows") >= F.least(F.col("of"), F.lit(MATCHED))
     consistent = (sides[0] == F.size("pairs")) & (sides[1] == F.size("pairs"))
     return occurrence.where(whole & consistent).select(

@@ -125,6 +125,13 @@ def test_leaked_questions(spark):
     assert benchmark_leaks.leaked_questions(docs, items.limit(0)).count() == 0
 
 
+def test_leaked_questions_in_any_case(spark):
+    question = "Yesterday Tom met Ann and Bob in Paris, where Émile sold 5 Äpfel for 3 dollars; what did each of them pay?"
+    docs = text_rows(spark, ["SO " + question.upper(), question.lower(), question.upper().replace("5", "8"), question])
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {(r.doc_id, r.exact) for r in benchmark_leaks.leaked_questions(docs, items).collect()} == {(0, True), (1, True), (2, False), (3, True)}
+
+
 def test_secrets_match_plain_patterns(spark):
     patterns = [
         ("assign", re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 1, 6),
