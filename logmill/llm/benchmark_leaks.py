@@ -6,12 +6,13 @@ capitalised word inside a sentence; a unit is one of ``UNITS`` right after a
 number.  Texts in capitals or in small letters show no names, so each text is
 also read with its names as plain words.  Windows of eight words of a document,
 read either way, are hash-joined with those of the benchmark.  Matches at the same distance between document
-and question are one occurrence.  What fills the placeholders there must map
-one to one between the two, which tells a re-parameterised question from a
-text of similar build.
+and question are one occurrence.
 
 An occurrence counts with ``MATCHED`` windows (13 words in a row), or with all
-windows of a shorter question.  At least half of a window's words must be
+windows of a shorter question.  Either their words are those of the question,
+or each value in the question's placeholders has one value in the document
+throughout these windows, which tells a re-parameterised question from a text
+of similar build.  Two values may become equal.  At least half of a window's words must be
 literal.  Questions of fewer than ``SHORTEST`` words say too little and are
 never found.  Null and empty texts match nothing; repeated rows of one id give
 one result row.
@@ -162,6 +163,16 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _reparameterised(matched, need):
+    """Whether ``need`` successive windows give each value of the question one value in the document."""
+    windows = sorted(matched or [], key=lambda w: w["item_at"])
+    for i in range(len(windows) - need + 1):
+        pairs = {(a, b) for w in windows[i : i + need] for a, slot, b in zip(w["item_words"], w["slots"], w["words"]) if slot or a != b}
+        if len({a for a, _ in pairs}) == len(pairs):
+            return True
+    return False
+
+
 def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """Occurrences of questions: ``key``, item_id, first_word (its place in the document), windows, changed_slots and exact."""
     from logmill.llm.store import stored
@@ -192,16 +203,17 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id")
     kind = docs.schema[key].dataType.simpleString()
     found = docs.select(key, "text").mapInArrow(look_up, f"`{key}` {kind}, hash bigint, at bigint, words array<bigint>")
     item = items.select("item_id", "hash", "of", F.col("at").alias("item_at"), F.col("words").alias("item_words"), "slots")
-    pairs = F.arrays_zip("item_words", "words", "slots")
-    matches = found.join(item, "hash").withColumn("pairs", F.filter(pairs, lambda p: p["slots"] | (p["item_words"] != p["words"])))
+    changes = F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"] != p["words"])
+    matches = found.join(item, "hash").withColumn("changes", changes)
+    need = F.least(F.col("of"), F.lit(MATCHED))
     occurrence = matches.groupBy(key, "item_id", "of", (F.col("at") - F.col("item_at")).alias("first_word")).agg(
         F.count_distinct("item_at").alias("windows"),
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),  # at most the question's placeholders
+        F.count_distinct(F.when(F.size("changes") == 0, F.col("item_at"))).alias("unchanged"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("changes")))).cast("long").alias("changed_slots"),
+        F.collect_set(F.struct("item_at", "item_words", "slots", "words")).alias("matched"),  # at most the question's windows
     )
-    sides = [F.size(F.array_distinct(F.transform("pairs", lambda p: p[name]))) for name in ("item_words", "words")]
-    changed = F.size(F.filter("pairs", lambda p: p["item_words"] != p["words"]))
-    whole = F.col("windows") >= F.least(F.col("of"), F.lit(MATCHED))
-    consistent = (sides[0] == F.size("pairs")) & (sides[1] == F.size("pairs"))
-    return occurrence.where(whole & consistent).select(
-        key, "item_id", "first_word", "windows", changed.cast("long").alias("changed_slots"), (changed == 0).alias("exact")
+    verbatim = F.col("unchanged") >= need
+    judged = occurrence.where(F.col("windows") >= need).withColumn("alike", F.udf(_reparameterised, "boolean")(F.when(~verbatim, F.col("matched")), need))
+    return judged.where(verbatim | F.col("alike")).select(
+        key, "item_id", "first_word", "windows", "changed_slots", (F.col("changed_slots") == 0).alias("exact")
     )

@@ -117,14 +117,26 @@ def test_packing_keeps_every_id_and_pads_little(spark):
 def test_leaked_questions(spark):
     question = "If Tom buys 5 apples for 3 dollars and gives 5 apples to Ann, how many apples does Tom have left?"
     other = question.replace("Tom", "Bob").replace("5", "7").replace("3", "2.50")
-    mixed = question.replace("5", "7", 1)  # one slot with two values
+    mixed = question.replace("5", "7", 1)  # one slot with two values, but 15 words in a row are unchanged
     docs = text_rows(spark, ["so " + question, "Well. " + other, mixed, "clean text of its own with more than eight words", None, "", question])
     items = spark.createDataFrame([(1, question), (2, None), (3, "too short")], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.exact) for r in benchmark_leaks.leaked_questions(docs, items).collect()}
-    assert got == {(0, 1, True), (1, 1, False), (6, 1, True)}
+    assert got == {(0, 1, True), (1, 1, False), (2, 1, False), (6, 1, True)}
     assert benchmark_leaks.leaked_questions(docs, items.limit(0)).count() == 0
 
 
+def test_leaked_questions_with_uneven_changes(spark):
+    question = "If Tom buys 3 apples and 4 pears, then eats 3 apples and 4 pears today."
+    long = question + " Then Ann comes and takes 3 of them home."
+    equal = question.replace("3", "5").replace("4", "5")
+    uneven = "If Bob buys 5 apples and 6 pears, then eats 7 apples and 8 pears today."
+    partly = long.replace("3", "5", 2).replace("4", "6")
+    docs = text_rows(spark, [equal, uneven, partly])
+    items = spark.createDataFrame([(1, question), (2, long)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks.leaked_questions(docs, items).collect()}
+    assert got == {(0, 1), (0, 2), (2, 1), (2, 2)}
+
+
 def test_leaked_questions_in_any_case(spark):
     question = "Yesterday Tom met Ann and Bob in Paris, where Émile sold 5 Äpfel for 3 dollars; what did each of them pay?"
     docs = text_rows(spark, ["SO " + question.upper(), question.lower(), question.upper().replace("5", "8"), question])
