@@ -5,17 +5,19 @@ placeholders, all other words count without case and punctuation.  A name is a
 capitalised word inside a sentence; a unit is one of ``UNITS`` right after a
 number.  Texts in capitals or in small letters show no names, so each text is
 also read with its names as plain words.  Windows of eight words of a document,
-read either way, are hash-joined with those of the benchmark.  Matches at the same distance between document
-and question are one occurrence.
+read either way, are hash-joined with those of the benchmark.  A window of
+placeholders alone is looked up with the nearest literal word of its text on
+either side, and by its own words.  Matches at the same distance between
+document and question are one occurrence.
 
 An occurrence counts with ``MATCHED`` windows (13 words in a row), or with all
 windows of a shorter question.  Either their words are those of the question,
 or each value in the question's placeholders has one value in the document
 throughout these windows, which tells a re-parameterised question from a text
-of similar build.  Two values may become equal.  At least half of a window's words must be
-literal.  Questions of fewer than ``SHORTEST`` words say too little and are
-never found.  Null and empty texts match nothing; repeated rows of one id give
-one result row.
+of similar build.  Two values may become equal, but a quarter of the words must
+be unchanged.  Questions of fewer than ``SHORTEST`` words say too little and
+are never found.  Null and empty texts match nothing; repeated rows of one id
+give one result row.
 
 Every window of every document is looked up.  A bitmap of fixed size, filled
 with the hashes of all benchmark windows, drops most windows before the join;
@@ -110,14 +112,24 @@ def read_words(data: np.ndarray, rows: np.ndarray) -> Words:
     return Words(own, number, unit, inside & _UPPER[data[starts]] & ~number & ~unit, first)
 
 
-def _windows(marks: np.ndarray, placeholder: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the windows of ``n`` words that lie in one text and are literal enough."""
+def _windows(own: np.ndarray, marks: np.ndarray, placeholder: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and places of all windows of ``n`` words that lie in one text; those without a literal word have up to three keys."""
     if len(marks) < n:
         return np.zeros(0, np.uint64), np.zeros(0, int)
+    hashes = shingle_hashes(marks, n)
+    begin, end = (np.repeat(x, np.diff(first))[: len(hashes)] for x in (first[:-1], first[1:]))
     slots = np.concatenate([[0], np.cumsum(placeholder)])
-    whole = np.arange(n, len(marks) + 1) <= np.repeat(first[1:], np.diff(first))[: len(marks) - n + 1]
-    at = np.flatnonzero(whole & (2 * (slots[n:] - slots[:-n]) <= n))
-    return shingle_hashes(marks, n)[at], at
+    whole, bare = np.arange(len(hashes)) + n <= end, slots[n:] - slots[:-n] == n
+    at, alone = np.flatnonzero(whole & ~bare), np.flatnonzero(whole & bare)
+    keys, places = [hashes[at], shingle_hashes(own, n)[alone]], [at, alone]
+    literal = np.concatenate([[-1], np.flatnonzero(~placeholder), [len(marks)]])
+    after = np.searchsorted(literal, alone)
+    for near in (literal[after - 1], literal[after]):
+        inside = (near >= begin[alone]) & (near < end[alone])
+        here, near = alone[inside], near[inside]
+        keys.append(mix(hashes[here] + mix(marks[near] + (near - here).astype(np.uint64))))
+        places.append(here)
+    return np.concatenate(keys), np.concatenate(places)
 
 
 def _lists(values: np.ndarray, at: np.ndarray, n: int) -> pa.Array:
@@ -142,7 +154,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                     opened, taken = texts[0][0].copy(), texts[0][1].copy()
                     opened[0], taken[0] = _NAME, True  # inside a document the first word can look like a name
                     for marks, placeholder in (*texts, (opened, taken)):
-                        hashes, at = _windows(marks, placeholder, np.array([0, hi - lo]), n)
+                        hashes, at = _windows(words.own[lo:hi], marks, placeholder, np.array([0, hi - lo]), n)
                         ids = batch.column(0).take(pa.array(np.full(len(at), row + i)))
                         found = [pa.array(hashes.view(np.int64)), pa.array(at), _lists(words.own[lo:hi].view(np.int64), at, n), _lists(slots[lo:hi], at, n)]
                         sizes = [pa.array(np.full(len(at), v)) for v in (n, hi - lo - n + 1)]
@@ -164,11 +176,12 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
 
 
 def _reparameterised(matched, need):
-    """Whether ``need`` successive windows give each value of the question one value in the document."""
+    """Whether ``need`` successive windows give each value of the question one value in the document, and leave enough words unchanged."""
     windows = sorted(matched or [], key=lambda w: w["item_at"])
     for i in range(len(windows) - need + 1):
         pairs = {(a, b) for w in windows[i : i + need] for a, slot, b in zip(w["item_words"], w["slots"], w["words"]) if slot or a != b}
-        if len({a for a, _ in pairs}) == len(pairs):
+        same = {w["item_at"] + k: a == b for w in windows[i : i + need] for k, (a, b) in enumerate(zip(w["item_words"], w["words"]))}
+        if len({a for a, _ in pairs}) == len(pairs) and 4 * sum(same.values()) >= len(same):
             return True
     return False
 
@@ -189,7 +202,7 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id")
                 for n in lengths:
                     known = np.zeros(0, np.uint64)
                     for marks, placeholder in words.readings():
-                        hashes, at = _windows(marks, placeholder, words.first, n)
+                        hashes, at = _windows(words.own, marks, placeholder, words.first, n)
                         bit = (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
                         hit = (bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
                         hashes, at = hashes[hit], at[hit]

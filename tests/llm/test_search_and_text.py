@@ -137,6 +137,27 @@ def test_leaked_questions_with_uneven_changes(spark):
     assert got == {(0, 1), (0, 2), (2, 1), (2, 2)}
 
 
+def test_leaked_questions_of_numbers_and_names(spark):
+    questions = [
+        "What is 12 + 7 - 3 * 4 + 9 / 3",
+        "Wie viele Birnen hat Tom, wenn Anna Schmidt 5 Birnen und Bernd Maier 3 Kirschen kauft?",
+        "What is the mean of 3, 5, 7, 9, 11, 13, 15, 17, 19, 21, 23?",
+        "1 1 2 3 5 8 13 21 34 55 89 144 233 377",
+        "WHO WROTE THE BOOK ABOUT THE WHALE AND THE CAPTAIN OF THE SHIP",
+    ]
+    changed = [
+        "What is 5 + 6 - 2 * 8 + 1 / 2",
+        "Wie viele Birnen hat Jim, wenn Clara Schulz 6 Birnen und Dieter Krause 4 Kirschen kauft?",
+        "What is the mean of 4, 6, 8, 10, 12, 14, 16, 18, 20, 22, 24?",
+        "2 4 6 8 10 12 14 16 18 20 22 24 26 28",  # no word tells that this is the same question
+        "WHO CAN SAY WHAT THIS MEANS TO ALL PEOPLE THAT LIVE HERE TODAY",
+    ]
+    docs = text_rows(spark, ["so, " + q for q in questions] + ["so, " + q for q in changed])
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.exact) for r in benchmark_leaks.leaked_questions(docs, items).collect()}
+    assert got == {(i, i, True) for i in range(5)} | {(5 + i, i, False) for i in range(3)}
+
+
 def test_leaked_questions_in_any_case(spark):
     question = "Yesterday Tom met Ann and Bob in Paris, where Émile sold 5 Äpfel for 3 dollars; what did each of them pay?"
     docs = text_rows(spark, ["SO " + question.upper(), question.lower(), question.upper().replace("5", "8"), question])
