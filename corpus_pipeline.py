@@ -19,8 +19,14 @@ from logmill.sources.files import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter, whose language cannot be told; fill in ``lang`` where it is null."""
-    judged = language.identify(docs, language.learn(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Drop documents without any letter, whose language cannot be told; fill in ``lang`` where it is null.
+
+    Where no document has a language, none can be learned, and ``lang`` stays null.
+    """
+    profiles = language.learn(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs, profiles).where(F.col("lang_pred") != language.UNKNOWN)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

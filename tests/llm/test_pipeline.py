@@ -2,7 +2,13 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
+
+
+def test_documents_without_any_language_stay(spark, scratch):
+    rows = [(1, "some words", None), (2, "ünï", None), (3, "12 !?", None), (4, None, None), (5, "語", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, scratch).collect()} == {1, 2, 5}
 
 
 def test_pipeline_keeps_clean_documents(spark, scratch):
