@@ -13,9 +13,15 @@ of at least ``min_words`` is part of a passage.  It need not hold a whole
 passage: the places are dense enough for the matches of one passage to overlap,
 and a document's overlapping matches are merged.
 
+The nearest suffix need not hold every window of ``min_words`` that others
+share: it may agree further to the right and less to the left.  So all windows
+around a key that several documents hold are hashed, and those that two
+documents have in common are matches too.
+
 The sort deals out suffixes by content and document, so a passage that a third
 of all documents share is spread over many tasks.  Where two tasks meet, the
-suffixes at their ends are compared once more.
+suffixes at their ends are compared once more, and the windows around their
+keys are counted across tasks.
 
 Texts under ``min_words``, null and empty ones have no passages.  Rows of equal
 ids count as one document, which does not repeat itself.
@@ -29,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.llm.store import stored
-from logmill.llm.words import shingle_hashes, text_blocks, word_bounds, word_hashes
+from logmill.llm.words import mix, shingle_hashes, text_blocks, word_bounds, word_hashes
 
 #: Words that choose a minimiser.
 CHOOSING = 8
@@ -83,11 +89,55 @@ def suffixes(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text").mapInArrow(select, "doc_id bigint, place bigint, key bigint, around binary")
 
 
+def _common_windows(doc: np.ndarray, key: np.ndarray, around: np.ndarray, reach: np.ndarray):
+    """Windows around the keys of sorted suffixes, as (suffixes, words before the key, other documents, hashes).
+
+    First those that another document here holds and no match in ``reach``
+    covers, without hashes.  Then, with hashes, those whose key may go on in
+    another partition: all that one document alone holds here, and one of each
+    other kind.
+    """
+    window = around.shape[1] // 2
+    runs = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1])
+    run = np.repeat(np.arange(len(runs)), np.diff([*runs, len(key)]))
+    several = np.minimum.reduceat(doc, runs) != np.maximum.reduceat(doc, runs)
+    outer = (run == 0) | (run == run[-1])
+    chosen = np.flatnonzero(several[run] | outer)
+    after, before = around[chosen, :window].astype(np.uint64), around[chosen, window:].astype(np.uint64)
+    power = np.multiply.accumulate(np.full(window, 0x9E3779B97F4A7C15, np.uint64))
+    right, left = (after[:, : window - 1] * power[: window - 1]).sum(axis=1, dtype=np.uint64), np.zeros(len(chosen), np.uint64)
+    for back in range(window):
+        ahead = window - 1 - back
+        whole = np.ones(len(chosen), bool)
+        if ahead:
+            whole &= after[:, ahead - 1] > 0
+        if back:
+            whole &= before[:, back - 1] > 0
+        hashes = mix(key[chosen].view(np.uint64) + mix(right + mix(left + np.uint64(back))))[whole]
+        order = np.argsort(hashes)
+        at, hashes = chosen[whole][order], hashes[order]
+        if len(at):
+            new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+            kinds, kind = np.flatnonzero(new), np.cumsum(new) - 1
+            least, most = np.minimum.reduceat(doc[at], kinds)[kind], np.maximum.reduceat(doc[at], kinds)[kind]
+            common = least != most
+            covered = ((reach[:, 0, at] >= back) & (reach[:, 1, at] >= ahead)).any(axis=0)
+            found, beyond = common & ~covered, outer[at] & (new | ~common)
+            yield at[found], back, np.where(doc[at] == least, most, least)[found], None
+            yield at[beyond], back, None, hashes[beyond]
+        if ahead:
+            right -= after[:, ahead - 1] * power[ahead - 1]
+            left += before[:, back] * power[back]
+
+
 _MATCH = "doc_id bigint, start bigint, end_at bigint, other_doc_id bigint"
 
 
 def _compared(ordered: DataFrame, min_words: int) -> DataFrame:
-    """Matches of each suffix with its neighbours in the order of each partition, and the suffixes at its ends."""
+    """Matches within each partition, the suffixes at its ends, and windows that may recur in others.
+
+    Suffixes have a ``place``; windows have none, and their hash as ``key``.
+    """
     window = min_words // 2
     length = min_words - window + 1
 
@@ -106,7 +156,8 @@ def _compared(ordered: DataFrame, min_words: int) -> DataFrame:
         change = np.flatnonzero((doc[1:] != doc[:-1]) | (key[1:] != key[:-1])) + 1
         runs = np.concatenate([[0], change, [n]])
         run = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
-        for other in (runs[run] - 1, runs[run + 1]):
+        reach = np.full((2, 2, n), -1)
+        for side, other in enumerate((runs[run] - 1, runs[run + 1])):
             here = np.flatnonzero((other >= 0) & (other < n))
             there = other[here]
             same = (key[here] == key[there]) & (doc[here] != doc[there])
@@ -115,9 +166,17 @@ def _compared(ordered: DataFrame, min_words: int) -> DataFrame:
             left = alike(around[here, window:], around[there, window:])
             good = left + length + right >= min_words
             here, there, left, right = here[good], there[good], left[good], right[good]
+            reach[side][:, here] = left, right
             none = pa.nulls(len(here), pa.int64())
             found = [pa.array(x) for x in (doc[here], place[here] - left, place[here] + length + right, doc[there])]
             yield pa.RecordBatch.from_arrays([*found, none, none, pa.nulls(len(here), pa.binary())], names)
+        for at, back, other, hashes in _common_windows(doc, key, around, reach):
+            start, none = pa.array(place[at] - back), pa.nulls(len(at), pa.int64())
+            if hashes is None:
+                found = [start, pa.array(place[at] - back + min_words), pa.array(other), none, none]
+            else:
+                found = [start, none, none, none, pa.array(hashes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array(doc[at]), *found, pa.nulls(len(at), pa.binary())], names)
         ends = np.unique(np.concatenate([np.arange(runs[1]), np.arange(runs[-2], n)]))
         none = pa.nulls(len(ends), pa.int64())
         yield pa.RecordBatch.from_arrays(
@@ -138,9 +197,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     found = suffixes(docs.where("doc_id IS NOT NULL"), min_words)
     dealt = found.repartitionByRange(*order).sortWithinPartitions(*order)
     compared = stored(docs.sparkSession, _compared(dealt, min_words), "suffix_matches")
-    ends = compared.where("key IS NOT NULL").select("doc_id", "place", "key", "around")  # a few rows of each task
+    ends = compared.where("place IS NOT NULL").select("doc_id", "place", "key", "around")  # a few rows of each task
     again = _compared(ends.coalesce(1).sortWithinPartitions(*order), min_words)
-    matches = compared.where("key IS NULL").unionByName(again.where("key IS NULL")).drop("place", "key", "around")
+    windows = compared.where("key IS NOT NULL AND place IS NULL").select("doc_id", "start", "key")
+    common = windows.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    other = F.when(F.col("doc_id") == F.col("least"), F.col("most")).otherwise(F.col("least"))
+    across = windows.join(common, "key").select("doc_id", "start", (F.col("start") + min_words).alias("end_at"), other.alias("other_doc_id"))
+    matches = compared.where("key IS NULL").unionByName(again.where("key IS NULL")).drop("place", "key", "around").unionByName(across)
     by_start = Window.partitionBy("doc_id").orderBy("start", "end_at")
     reach = F.max("end_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     stretch = F.sum(F.when(F.col("start") <= F.col("reach"), 0).otherwise(1)).over(by_start.rowsBetween(Window.unboundedPreceding, 0))

@@ -67,6 +67,18 @@ def test_passages_are_those_of_all_windows(spark):
         own = lambda: rng.choices(vocabulary, k=rng.randint(0, 90))
         texts.append(" ".join(own() + shared[i % 5] + own()))
     texts += [" ".join(rng.choices(vocabulary, k=60) * 2), None, "", "short"]  # repeats itself only
+    check_passages(spark, texts)
+    assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_of_edited_copies(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(500)]
+    bases = [rng.choices(vocabulary, k=240) for _ in range(10)]
+    check_passages(spark, [edited(rng, bases[i % 10], rng.randint(3, 6), vocabulary) for i in range(200)])
+
+
+def check_passages(spark, texts):
     windows = defaultdict(set)
     for i, t in enumerate(texts):
         w = words(t)
@@ -84,4 +96,3 @@ def test_passages_are_those_of_all_windows(spark):
         assert r.other_doc_id != r.doc_id and r.n_words == r.end_word - r.first_word
         got[r.doc_id].update(range(r.first_word, r.end_word))
     assert got == want
-    assert repeated_passages(docs.limit(0)).count() == 0
