@@ -6,7 +6,9 @@ its subdomains; of several that fit, the longest decides.
 Where none fits, mined rules do.  Frequent-pattern growth finds combinations of
 URL tokens that labelled pages share, and how often such pages are bad.  A
 combination blocks with enough support and confidence, unless a part of it
-blocks as surely.  Rules are looked up in an inverted index by their longest
+blocks as surely.  Tokens on too few bad pages can be in no rule and are left
+out first; tokens that always occur together are mined as one, and each of them
+can stand for it in a rule.  Rules are looked up in an inverted index by their longest
 token, so a URL meets only rules that share one with it.  All other pages are
 allowed.
 
@@ -22,8 +24,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Tokens of a labelled URL that take part in mining, host first.  It bounds the combinations of a pattern that many URLs share.
-MINED_TOKENS = 10
+from logmill.llm.store import stored
+
 #: Share of the labelled pages, number of pages, and share of bad ones among them that a rule needs.
 SUPPORT, PAGES, CONFIDENCE = 0.001, 20, 0.8
 BAD = "bad page"  # no URL token holds a space
@@ -46,11 +48,26 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(words(host, "host:"), words(F.lower(path), "path:")))
 
 
+def _token_classes(pages: DataFrame, least: float) -> DataFrame:
+    """Tokens on at least ``least`` bad pages; those that occur on the same pages are the ``members`` of one ``item``."""
+    both = [F.bit_xor(F.xxhash64("tokens", "bad", F.lit(seed))).alias(f"pages{seed}") for seed in (1, 2)]
+    tokens = pages.withColumn("token", F.explode("tokens")).groupBy("token").agg(F.sum(F.when(F.col("bad"), F.col("n"))).alias("n_bad"), *both)
+    frequent = tokens.where(F.col("n_bad") >= least * (1 - 1e-9))
+    return frequent.groupBy("pages1", "pages2").agg(F.min("token").alias("item"), F.collect_list("token").alias("members")).select("item", "members")
+
+
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """Token combinations (tokens, confidence) that mark bad pages, from rows of url and bad (boolean)."""
-    tokens = F.slice(url_tokens(*url_parts(F.col("url"))), 1, MINED_TOKENS)
-    baskets = labelled.where("bad IS NOT NULL").select(F.when(F.col("bad"), F.concat(tokens, F.array(F.lit(BAD)))).otherwise(tokens).alias("items"))
-    least = min(1.0, max(support, PAGES / max(baskets.count(), 1)))
+    pages = labelled.where("bad IS NOT NULL").select(url_tokens(*url_parts(F.coalesce("url", F.lit("")))).alias("tokens"), "bad")
+    pages = stored(labelled.sparkSession, pages.groupBy("tokens", "bad").agg(F.count("*").alias("n")), "labelled_urls")
+    total = pages.agg(F.sum("n")).first()[0] or 0
+    least = min(1.0, max(support, PAGES / max(total, 1)))
+    classes = stored(labelled.sparkSession, _token_classes(pages, least * total), "url_token_classes")
+    item = classes.select("item", F.explode("members").alias("token"))
+    kept = pages.select("tokens", F.explode("tokens").alias("token")).distinct().join(item, "token").groupBy("tokens").agg(F.collect_set("item").alias("items"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    items = F.when(F.col("bad"), F.concat(items, F.array(F.lit(BAD)))).otherwise(items)
+    baskets = pages.join(kept, "tokens", "left").select(items.alias("items"), F.explode(F.sequence(F.lit(1), F.col("n")))).select("items")
     model = FPGrowth(minSupport=least, minConfidence=confidence).fit(baskets)
     found = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.array_sort("antecedent").alias("tokens"), "confidence")
     parts = found.select("tokens", "confidence", F.explode("tokens").alias("left_out")).select(
@@ -58,7 +75,11 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     )
     shorter = found.select(F.col("tokens").alias("part"), F.col("confidence").alias("as_sure"))
     needless = parts.join(shorter, "part").where("as_sure >= confidence").select("tokens").distinct()
-    return found.join(needless, "tokens", "left_anti")
+    rules = found.join(needless, "tokens", "left_anti").select("tokens", "confidence", F.explode("tokens").alias("item"))
+    choices = rules.join(classes, "item").groupBy("tokens", "confidence").agg(F.collect_list("members").alias("choices"))
+    longer = lambda made, members: F.flatten(F.transform(made, lambda m: F.transform(members, lambda t: F.concat(m, F.array(t)))))
+    every = F.aggregate("choices", F.array(F.array().cast("array<string>")), longer)
+    return choices.select(F.explode(every).alias("tokens"), "confidence").select(F.array_sort("tokens").alias("tokens"), "confidence")
 
 
 def _given(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:

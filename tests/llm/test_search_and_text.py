@@ -83,6 +83,13 @@ def test_url_rules(spark):
     ]
 
 
+def test_url_rules_from_late_words(spark):
+    slug = "a-long-title-of-many-words-that-all-pages-here-share-before-it-says"
+    labelled = [(f"http://www.site.org/{slug}-{'cheap-pills' if i % 3 == 0 else 'news'}/{i}", i % 3 == 0) for i in range(600)]
+    mined = url_rules.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"))
+    assert sorted(r.tokens for r in mined.collect()) == [["path:cheap"], ["path:pills"]]
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(3)
     letters = {"aa": "abcdeé", "bb": "acdefß", "cc": "mnopqr"}
