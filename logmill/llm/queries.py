@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm import benchmark_leaks, conversations, language, near_duplicates, packing, personal_data, repeated_passages, url_rules, vector_search
+from logmill.llm import benchmark_leaks, conversations, language, metric_tree, near_duplicates, packing, periodic_runs, personal_data, repeated_passages, url_rules, vector_search
 from logmill.llm.secrets import find_secrets
 from logmill.session import prepare
 from logmill.sources.files import read_table
@@ -53,6 +53,30 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
 
 
+def nearest_whole_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 embeddings with the largest whole-number inner product with every fiftieth one, exactly."""
+    prepare(spark)
+    return metric_tree.nearest_whole_vectors(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each of ``docs`` (doc_id, text): their number, the one with most periods, and digests."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Ratios of word numbers below 2^26 are told apart in double precision.
+    order = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", F.array_max(order)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("most.start")).alias("start"),
+        F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"),
+        F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 #: Host, beginning of the path, verdict.
 SITE_RULES = [
     ("com", "/", "allow"),

@@ -2,7 +2,8 @@
 
 Text columns arrive as Arrow arrays; everything below works on their UTF-8
 bytes with numpy, so no Python object is made for a word.  A word is a run of
-bytes other than the six ASCII white-space characters; A-Z count as a-z.
+bytes other than the six ASCII white-space characters; A-Z count as a-z unless
+asked otherwise.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE = np.random.default_rng(20240303).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_CASED = np.random.default_rng(20240303).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE = _CASED[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -88,13 +90,13 @@ def word_bounds(data: np.ndarray, rows: np.ndarray, word: np.ndarray | None = No
     return starts, np.flatnonzero(word & last) + 1, np.searchsorted(starts, rows)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per word, the same wherever the word stands."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
+    """One 64-bit hash per word, the same wherever the word stands; ``cased`` tells A-Z from a-z."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     up, down = _Powers.of(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
+    np.cumsum((_CASED if cased else _BYTE)[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
