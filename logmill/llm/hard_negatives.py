@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.store import stored
+from logmill.llm.store import schema_with, stored
 from logmill.llm.vector_blocks import best, choose, entries, matrix, read_chosen, results, smallest, whole_vectors
 
 #: Vectors of a block at most, and of a task that writes blocks on average.
@@ -72,7 +72,7 @@ def with_curve_key(nodes: DataFrame) -> DataFrame:
                 keys = pa.array([k.tobytes() for k in hilbert_keys(cells)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, keys], [*batch.schema.names, "key"])
 
-    return nodes.mapInArrow(add, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema] + ["key binary"]))
+    return nodes.mapInArrow(add, schema_with(nodes, "key binary"))
 
 
 def curve_blocks(nodes: DataFrame) -> DataFrame:

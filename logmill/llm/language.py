@@ -23,9 +23,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logmill.llm.store import schema_with, stored
 from logmill.llm.words import text_blocks
 
 UNKNOWN = "und"
@@ -112,13 +113,16 @@ def _counted(docs: DataFrame, key, value_name: str) -> pd.DataFrame:
 def learn(docs: DataFrame, sample: int = 20_000, seed: int = 7) -> Profiles:
     """Prototypes of the values of ``lang``, learned from ``text`` of rows where neither is null.
 
-    At most about ``sample`` rows are read for it: the classifier is fitted on
-    a hash sample of that size, everything it predicts is whole.
+    The classifier is fitted on a hash sample of about ``sample`` different
+    texts, an equal share of each language, so that a rare one is learned from
+    all it has; everything it predicts is whole.
     """
-    docs = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    rows = docs.select("lang").count()
-    if rows > sample:
-        docs = docs.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < F.lit(int(1_000_000 * sample / rows)))
+    docs = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("key"))
+    sizes = docs.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    share = F.lit(sample) / F.greatest(F.count("*").over(Window.partitionBy()), F.lit(1))  # one row per language
+    rates = sizes.select("lang", (share / F.col("texts") * 1_000_000).alias("rate"))
+    drawn = docs.join(F.broadcast(rates), "lang").where(F.pmod("key", F.lit(1_000_000)) < F.col("rate"))
+    docs = stored(docs.sparkSession, drawn.groupBy("lang", "key").agg(F.first("text").alias("text")), "language_sample")
 
     def letters(totals, labels, data, rows):
         found, _ = _letters(data, rows)
@@ -148,14 +152,16 @@ def learn(docs: DataFrame, sample: int = 20_000, seed: int = 7) -> Profiles:
     for k, language in enumerate(languages):
         mine, cube = counts[counts.lang == language], np.zeros(SYMBOLS**3, np.float32)
         cube[mine.run] = mine.n / mine.n.sum()
-        pairs = (cube.reshape(-1, SYMBOLS) @ vectors).reshape(SYMBOLS, SYMBOLS, DIMENSIONS)
-        prototypes[k] = np.einsum("abd,bd,ad->d", pairs, second, first, optimize=True)
+        for letter, runs_of_letter in enumerate(cube.reshape(SYMBOLS, SYMBOLS, SYMBOLS)):
+            prototypes[k] += ((runs_of_letter @ vectors) * second).sum(axis=0) * first[letter]
     if len(languages) > 1:
         prototypes -= prototypes.mean(axis=0)  # what all languages share tells none apart
     prototypes /= np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-12)
-    bound = (first[:, None] * second[None]).reshape(-1, DIMENSIONS)
-    table = np.stack([((bound * p) @ vectors.T).ravel() for p in prototypes]) if languages else np.zeros((0, SYMBOLS**3))
-    return Profiles(languages, symbols, (table / np.sqrt(DIMENSIONS)).astype(np.float32))
+    table = np.zeros((len(languages), SYMBOLS, SYMBOLS, SYMBOLS), np.float32)
+    for k, prototype in enumerate(prototypes):
+        for letter in range(SYMBOLS):
+            table[k, letter] = (second * (first[letter] * prototype)) @ vectors.T / np.sqrt(DIMENSIONS)
+    return Profiles(languages, symbols, table.reshape(-1, SYMBOLS**3))
 
 
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -178,5 +184,5 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
             columns = [pa.array(languages[np.concatenate(best)], pa.string()), pa.array(np.concatenate(scores))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "lang_pred", "score"])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in ("lang_pred", "score")]
-    return docs.drop("lang_pred", "score").mapInArrow(predict, ", ".join([*fields, "lang_pred string", "score double"]))
+    docs = docs.drop("lang_pred", "score")
+    return docs.mapInArrow(predict, schema_with(docs, "lang_pred string, score double"))

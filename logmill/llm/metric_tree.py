@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.store import stored
+from logmill.llm.store import schema_with, stored
 from logmill.llm.vector_blocks import best, choose, entries, matrix, read_chosen, results, smallest, whole_vectors
 
 #: Vectors of the root, at most.
@@ -141,7 +141,7 @@ class MetricTree:
                 pivot = _nearest(vectors, centres) if batch.num_rows else np.zeros(0, int)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pivot, pa.int64())], [*batch.schema.names, "pivot"])
 
-        return rows.mapInArrow(add, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema] + ["pivot bigint"]))
+        return rows.mapInArrow(add, schema_with(rows, "pivot bigint"))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """(asked, vec_id, score): for each of ``queries`` (asked, vector) the ``keep`` best rows."""

@@ -40,8 +40,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.components import connected
-from logmill.llm.store import stored
+from logmill.llm.components import connected, merged
+from logmill.llm.store import schema_with, stored
 from logmill.llm.words import mix, shingle_hashes, text_blocks, word_bounds, word_hashes
 
 REGISTERS = 128
@@ -49,8 +49,6 @@ BAND_ROWS = 4
 MANTISSA_BITS = 10
 #: Counters of the table that tells rare shingles from frequent ones.
 COUNTERS = 1 << 20
-#: Bytes kept of each shingle hash for the comparison of full sets.
-KEPT_BYTES = 5
 
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _EDGES = np.arange(REGISTERS + 1, dtype=object) << (64 - _BUCKET_BITS)
@@ -140,8 +138,8 @@ def with_class(docs: DataFrame, words: int, sketches: bool = False) -> DataFrame
             names = [f.name for f in batch.schema if not (sketches and f.name == "text")]
             yield pa.RecordBatch.from_arrays(kept + columns, names + ["class_id", "n_shingles", "sketch"][: 2 + sketches])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if not (sketches and f.name == "text")]
-    return docs.mapInArrow(classify, ", ".join([*fields, "class_id binary", "n_shingles bigint", "sketch binary"][: len(fields) + 2 + sketches]))
+    more = "class_id binary, n_shingles bigint" + ", sketch binary" * sketches
+    return docs.mapInArrow(classify, schema_with(docs, more, without=("text",) * sketches))
 
 
 def _band_keys(batches):
@@ -157,9 +155,8 @@ def _band_keys(batches):
 
 
 def _numbers(members: pa.BinaryScalar) -> np.ndarray:
-    """The kept bytes of each shingle as a number."""
-    kept = np.frombuffer(members.as_buffer(), np.uint8).reshape(-1, KEPT_BYTES)
-    return np.pad(kept, ((0, 0), (0, 8 - KEPT_BYTES))).view(np.uint64).ravel()
+    """The shingle hashes of a stored set."""
+    return np.frombuffer(members.as_buffer(), np.uint64)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -171,11 +168,18 @@ class NearDuplicates:
 
     def __init__(self, docs: DataFrame, words: int = 5, similarity: float = 0.8):
         self.spark, self.words, self.similarity = docs.sparkSession, words, similarity
-        self.docs = docs.select("doc_id", "text")
+        self.docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
         self.rows = stored(self.spark, with_class(self.docs, words, sketches=True), "sketches")
         classes = self.rows.where("n_shingles > 0").groupBy("class_id")
         self.classes = stored(
-            self.spark, classes.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "classes"
+            self.spark,
+            classes.agg(
+                F.min("doc_id").alias("doc_id"),
+                F.min(F.struct("text_key", "doc_id")).alias("row"),  # where its text can be read
+                F.first("n_shingles").alias("size"),
+                F.first("sketch").alias("sketch"),
+            ),
+            "classes",
         )
         self.roots = self._components()
 
@@ -187,16 +191,14 @@ class NearDuplicates:
 
     def _components(self) -> DataFrame:
         keys = self._shared_keys()
-        links = self._linked(self._pairs_with_leader(keys.withColumn("root", F.col("class_id")), turn=0))
-        roots = connected(self.spark, links)
+        roots = connected(self.spark, self._linked(self._pairs_with_leader(keys.withColumn("root", F.col("class_id")), turn=0)))
         open_keys = self._open(keys, roots)
         more = self._linked(self._pairs_with_leader(open_keys, turn=1))
         if not more.isEmpty():
-            links = links.union(more)
-            roots = connected(self.spark, links)
-            open_keys = self._open(keys, roots)
+            roots = merged(self.spark, roots, more)
+            open_keys = self._open(open_keys.select("class_id", "key"), roots)
         more = self._linked_by_rare_shingles(open_keys.select("class_id", "root").distinct())
-        return roots if more.isEmpty() else connected(self.spark, links.union(more))
+        return roots if more.isEmpty() else merged(self.spark, roots, more)
 
     def _open(self, keys: DataFrame, roots: DataFrame) -> DataFrame:
         """The keys that hold several components, with the component of each class."""
@@ -265,11 +267,12 @@ class NearDuplicates:
                     left.append(n - np.arange(len(order)))
                 if at:
                     columns = [pa.array(np.concatenate(x)) for x in (shingles, sizes, first, left)]
-                    columns[0] = columns[0].cast(pa.int64())
+                    columns[0] = columns[0].view(pa.int64())
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(at))), *columns], ["class_id", "shingle", "size", "first", "rest"])
 
         found = sets.select("class_id", "members").mapInArrow(rarest, "class_id binary, shingle bigint, size bigint, first boolean, rest bigint")
         found = stored(self.spark, found.join(classes, "class_id"), "rare_shingles")
+        frequency.destroy()
         small = found.where("first").select("shingle", F.col("class_id").alias("a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"), F.col("root").alias("root_a"))
         large = found.withColumnsRenamed({"class_id": "b", "size": "size_b", "rest": "rest_b", "root": "root_b"}).drop("first")
         # Two sets share at most what follows their first common shingle, and that must suffice.
@@ -280,20 +283,21 @@ class NearDuplicates:
         return self._linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
 
     def _sets(self, classes: DataFrame) -> DataFrame:
-        """The full shingle set of each class: class_id and members, a few bytes for each shingle."""
+        """The full shingle set of each class: class_id and members, the hashes of its shingles."""
         words = self.words
-        wanted = self.classes.join(classes.select("class_id"), "class_id").select(F.col("doc_id").alias("wanted_id"), F.col("class_id").alias("wanted"))
+        wanted = self.classes.join(classes.select("class_id"), "class_id").select("row", F.col("class_id").alias("wanted"))
 
         def read(batches):
             for batch in batches:
                 ids, kept = [], []
                 for wanted_id, s in zip(batch.column(0).to_pylist(), document_sets(batch.column(1), words)):
-                    if len(s) and digest(s) == wanted_id:  # an id can stand for several texts
+                    if len(s) and digest(s) == wanted_id:  # rows can agree in id and hash
                         ids.append(wanted_id)
-                        kept.append(s.view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes())
+                        kept.append(s.tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(kept, pa.binary())], ["class_id", "members"])
 
-        texts = self.docs.join(wanted, self.docs.doc_id.eqNullSafe(wanted.wanted_id)).select("wanted", "text")
+        there = (self.docs.text_key == wanted["row.text_key"]) & self.docs.doc_id.eqNullSafe(wanted["row.doc_id"])
+        texts = self.docs.join(wanted, there).select("wanted", "text")
         return stored(self.spark, texts.mapInArrow(read, "class_id binary, members binary").dropDuplicates(["class_id"]), "sets")
 
     def _linked(self, pairs: DataFrame, sets: DataFrame | None = None) -> DataFrame:

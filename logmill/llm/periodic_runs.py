@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from logmill.llm.store import schema_with
 from logmill.llm.words import shingle_hashes, text_blocks, word_bounds, word_hashes
 
 #: Members of the difference cover: every distance modulo 31 lies between two of them.
@@ -214,6 +215,5 @@ def collapse_runs(docs: DataFrame, shortest: int = 24, periods: int = 3) -> Data
             yield pa.RecordBatch.from_arrays([*columns, *new], [*names, "n_words", "runs", "collapsed"])
 
     docs = docs.drop("n_words", "runs", "collapsed")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
-    more = ["n_words bigint", "runs array<struct<start: bigint, length: bigint, period: bigint>>", "collapsed string"]
-    return docs.mapInArrow(collapse, ", ".join(fields + more))
+    more = "n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
+    return docs.mapInArrow(collapse, schema_with(docs, more, without=("text",)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from logmill.session import work_path
 
@@ -17,3 +18,8 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def schema_with(df: DataFrame, more: str, without: tuple[str, ...] = ()) -> T.StructType:
+    """The schema of ``df`` but for the columns ``without``, and after it the columns of the DDL text ``more``."""
+    return T.StructType([f for f in df.schema if f.name not in without] + T.StructType.fromDDL(more).fields)

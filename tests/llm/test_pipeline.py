@@ -27,4 +27,12 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     found = {r.doc_id: r.text for r in kept.collect()}
     assert set(found) == {*range(21), 26, None} and found[26] == "mail [EMAIL]" and found[0] == texts[0]
     assert kept.count() == 23
+    # Columns named like those the stages work with come back as they were.
+    more = docs.selectExpr("*", "doc_id AS n", "'x' AS score", "doc_id + 1 AS row_key", "'c' AS class_id", "array(1) AS rest", "1 AS `a b`")
+    kept = more
+    for _, stage in STAGES[:-1]:
+        kept = stage(spark, kept, scratch)
+    for r in kept.collect():
+        after = None if r.doc_id is None else r.doc_id + 1
+        assert (r.n, r.score, r.row_key, r.class_id, r.rest, r["a b"]) == (r.doc_id, "x", after, "c", [1], 1)
     assert {r.doc_id for r in run(spark, scratch).select("doc_id").distinct().collect()} == set(found)

@@ -221,3 +221,15 @@ def test_personal_data_learns_more_kinds(spark):
     clean = {r.doc_id: r.text for r in personal_data.redact(docs, classifier).collect()}
     assert clean[200] == "call [NATIONAL] now" and clean[202] is None and clean[0].endswith("[PHONE] mail [EMAIL]")
     assert personal_data.find_personal_data(docs.limit(0), personal_data.learn_spans(docs.limit(0))).count() == 0
+
+
+def test_secrets_in_very_long_runs(spark):
+    rng = random.Random(2)
+    hashes = ["".join(rng.choices("0123456789abcdef", k=32)) for _ in range(3000)]
+    blob = "".join(rng.choices("ABCDEFGHIJabcdefghij0123456789+", k=300_000))
+    texts = ["a/" * 100_000 + "a1", " ".join(hashes), "token=abcdefgh " * 3000, blob, "key " + blob[:40] + "password=" + blob[:9]]
+    found = [r.secrets for r in find_secrets(text_rows(spark, texts)).orderBy("doc_id").collect()]
+    assert found[0] == [] and [(s.start, s.end_at) for s in found[1]] == [(33 * i, 33 * i + 32) for i in range(3000)]
+    assert {s.kind for s in found[2]} == {"assign"} and [s.start for s in found[2]] == [15 * i for i in range(3000)]
+    assert [(s.kind, s.start, s.end_at) for s in found[3]] == [("entropy", 0, 300_000)]
+    assert [(s.kind, s.start, s.end_at) for s in found[4]] == [("assign", 44, 62)]
