@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from logmill.plans import access_jobs, counter_jobs, event_jobs, report_jobs, site_jobs, sql_reports, stream_jobs, user_jobs
+from logmill.plans import access_jobs, counter_jobs, event_jobs, nightly_jobs, report_jobs, site_jobs, sql_reports, stream_jobs, user_jobs
 
-MODULES = (access_jobs, report_jobs, event_jobs, sql_reports, counter_jobs, site_jobs, user_jobs, stream_jobs)
+MODULES = (access_jobs, report_jobs, event_jobs, sql_reports, counter_jobs, site_jobs, user_jobs, nightly_jobs, stream_jobs)
 
 
 def jobs() -> dict:

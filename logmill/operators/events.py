@@ -116,11 +116,22 @@ def errors(messages: DataFrame, value_col: str = "value", keep=None) -> DataFram
             F.col("_e.userId").alias("user_id"),
             F.col("_e.appId").alias("app_id"),
             F.col("_e.errorMajor").alias("error_major"),
+            F.col("_e.errorInDetail").alias("error_in_detail"),
             "create_time_in_ms",
         )
     )
 
 
+def stack_trace(detail, frames: int = 5):
+    """Names of the first ``frames`` frames of an error's text, one per line; '' without any.
+
+    A frame is a line ``at <name>(<place>)``, indented or not.
+    """
+    lines = F.filter(F.split(detail, "\n", -1), lambda line: line.rlike(r"\A[ \t]*at "))
+    names = F.transform(F.slice(lines, 1, frames), lambda line: F.regexp_extract(line, r"\A[ \t]*at ([^(]*)", 1))
+    return F.coalesce(F.array_join(names, "\n"), F.lit(""))
+
+
 def route(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Messages with their archive kind in ``log_kind``; NULL and empty ones are skipped.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logmill import SITE_PREFIX
 from logmill.operators import access as acc
 from logmill.operators.geo import range_problems, with_city, with_place
-from logmill.session import prepare, work_path
+from logmill.session import ensure_folder, prepare, work_path
 from logmill.sources.files import (
     ACCESS_SCHEMA,
     balanced,
@@ -18,6 +18,7 @@ from logmill.sources.files import (
     read_lines,
     read_source,
     read_table,
+    read_tsv,
     write_compact,
     write_tsv,
 )
@@ -90,43 +91,47 @@ def store_facts(judged: DataFrame, ranges: DataFrame, base: str, keep_reject=(),
     rows, enriched with their city, form the day-partitioned fact at
     :func:`fact_path`; rejected lines with their reason sit beside it at
     :func:`reject_path`.  One scan, one parse and one write, with nothing
-    cached: the counts come from observing that write.
+    cached: the counts come from the footers of the written files.  Both tables
+    exist afterwards, also without rows.
     """
-    obs = Observation("stored")
-    fact = F.col("status") == FACT_STATUS
-    rows = by_status(judged, ranges, keep_reject).observe(
-        obs, F.count_if(fact).alias("kept"), F.count_if(~fact).alias("rejected"))
+    spark, rows = judged.sparkSession, by_status(judged, ranges, keep_reject)
     if compact:
         rows = rows.hint("rebalance", "status", "day")
     w = rows.write.mode("overwrite").partitionBy("status", "day")
     if codec:
         w = w.option("compression", codec)
     w.parquet(base)
-    return {"kept": obs.get["kept"], "rejected": obs.get["rejected"]}
+    written = lambda path: spark.read.schema("url STRING").parquet(ensure_folder(spark, path)).count()
+    return {"kept": written(fact_path(base)), "rejected": written(reject_path(base))}
 
 
 def build_access_fact_job(lines: DataFrame, ranges: DataFrame, base: str,
                           prefix: str = SITE_PREFIX, codec: str | None = None,
-                          compact: bool = False) -> dict:
-    """Raw log lines to the day-partitioned access fact plus quarantined lines."""
+                          compact: bool = False, days: list[str] | None = None) -> dict:
+    """Raw log lines to the day-partitioned access fact plus quarantined lines.
+
+    With ``days`` only their usable lines are enriched and written.
+    """
     keep = tuple(c for c in ("line_id", "log_file") if c in lines.columns)
     judged = acc.judge_raw(lines, prefix, keep=keep)
+    if days is not None:
+        judged = judged.filter(F.col("reason").isNull() & F.col("day").isin(days))
     return store_facts(judged, ranges, base, keep, codec, compact)
 
 
 def build_access_fact(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX,
-                      logs: str | None = None) -> DataFrame:
-    """Build and store the access fact from raw lines (see :func:`raw_lines`); return it read back."""
+                      logs: str | None = None, day: str | None = None) -> DataFrame:
+    """Build and store the access fact from raw lines (see :func:`raw_lines`), of all days or one; return it read back."""
     prepare(spark)
     base = work_path(spark, "access_fact")
     build_access_fact_job(raw_lines(spark, folder, logs), read_table(spark, folder, "ip_ranges"), base, prefix,
-                          compact=True)
+                          compact=True, days=None if day is None else [day])
     return read_access(spark, fact_path(base))
 
 
-def stored_access(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX) -> DataFrame:
-    """The access fact as a stored, day-partitioned table (built first)."""
-    return build_access_fact(spark, folder, prefix)
+def stored_access(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX, day: str | None = None) -> DataFrame:
+    """The access fact, of all days or one, as a stored, day-partitioned table (built first)."""
+    return build_access_fact(spark, folder, prefix, day=day)
 
 
 def format_job(lines: DataFrame, target: str, url_token: int = 11) -> int:
@@ -135,6 +140,9 @@ def format_job(lines: DataFrame, target: str, url_token: int = 11) -> int:
     The count is the difference of the rows observed going into and out of
     the same write, so no line is split twice.
     """
+    if lines.isEmpty():  # nothing would be observed
+        write_tsv(acc.format_raw(lines, url_token), target)
+        return 0
     seen, written = Observation("lines"), Observation("formatted")
     observed = lines.observe(seen, F.count(F.lit(1)).alias("n"))
     formatted = acc.format_raw(observed, url_token).observe(written, F.count(F.lit(1)).alias("n"))
@@ -143,15 +151,15 @@ def format_job(lines: DataFrame, target: str, url_token: int = 11) -> int:
 
 
 def format_access_logs(spark: SparkSession, folder: str, logs: str | None = None) -> DataFrame:
-    """Formatted rows (time, url, traffic, ip) of raw lines (see :func:`raw_lines`), also written as TSV.
+    """Formatted rows (time, url, traffic, ip) of raw lines (see :func:`raw_lines`), written as TSV and read back.
 
     The number of lines left out is logged.
     """
     prepare(spark)
-    lines = raw_lines(spark, folder, logs)
-    left_out = format_job(lines, work_path(spark, "formatted"))
+    target = work_path(spark, "formatted")
+    left_out = format_job(raw_lines(spark, folder, logs), target)
     log.info("%d lines with too few tokens left out", left_out)
-    return acc.format_raw(lines)
+    return read_tsv(spark, target)
 
 
 def clean_access_job(lines: DataFrame, ranges: DataFrame, base: str,

@@ -615,6 +615,42 @@ FROM published_views p FULL JOIN now n USING (day, cms_id)
 WHERE coalesce(n.times, 0) <> coalesce(p.times, 0)
   AND day IN (SELECT day FROM published_views) AND day IN (SELECT day FROM now)""")
 
+CRASH_GROUPS_SQL = f"""WITH {_MSG},
+e AS (
+  SELECT record_id, {_txt('appId')} AS app_id, {_txt('userId')} AS user_id, {_num('createTimeInMs')} AS ct,
+         list_filter(string_split(coalesce({_txt('errorInDetail')}, ''), chr(10)), lambda x: regexp_matches(x, '^[ \\t]*at ')) AS frames
+  FROM msg WHERE j IS NOT NULL AND {_txt('type')} = '2'
+),
+t AS (SELECT *, array_to_string(list_transform(frames[1:5], lambda x: regexp_extract(x, '^[ \\t]*at ([^(]*)', 1)), chr(10)) AS trace FROM e)
+SELECT app_id, coalesce(trace, '') AS trace, count(*) AS errors, count(DISTINCT user_id) AS users, min(ct) AS first_ms,
+       max(ct) AS last_ms, arg_max(record_id, (ct, record_id)) AS last_record_id
+FROM t WHERE ct IS NOT NULL GROUP BY 1, 2"""
+
+TRENDING_CONTENT_SQL = _with_access("""
+, v AS (SELECT strptime(day, '%Y%m%d')::DATE AS d, cms_id FROM videos WHERE time <> '1970-01-01 00:00:00'),
+days AS (SELECT DISTINCT d FROM v WHERE d >= (SELECT min(d) FROM v) + 13),
+r AS (
+  SELECT days.d, cms_id, count(*) FILTER (WHERE v.d > days.d - 7) AS recent, count(*) FILTER (WHERE v.d <= days.d - 7) AS previous
+  FROM days JOIN v ON v.d BETWEEN days.d - 13 AND days.d GROUP BY 1, 2
+),
+k AS (SELECT *, row_number() OVER (PARTITION BY d ORDER BY recent - previous DESC, cms_id) AS n FROM r WHERE recent > previous)
+SELECT strftime(d, '%Y%m%d') AS day, cms_id, recent, previous, recent - previous AS rise, n AS rise_rank FROM k WHERE n <= 10""")
+
+USER_PROFILES_SQL = f"""WITH e AS ({EVENT_FACT_SQL}),
+t AS (SELECT *, nullif(CASE WHEN type = 0 THEN start_time_in_ms ELSE create_time_in_ms END, 0) AS time FROM e WHERE user_id IS NOT NULL),
+c AS (
+  SELECT user_id, city, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, city) AS n
+  FROM t WHERE type = 0 AND city IS NOT NULL GROUP BY 1, 2
+),
+v AS (
+  SELECT user_id, app_version, row_number() OVER (PARTITION BY user_id ORDER BY start_time_in_ms DESC, record_id DESC) AS n
+  FROM t WHERE type = 0 AND start_time_in_ms IS NOT NULL
+)
+SELECT t.user_id, min(time) AS first_ms, max(time) AS last_ms, count(*) FILTER (WHERE type = 0) AS launches,
+       count(*) FILTER (WHERE type = 1) AS page_visits, count(*) FILTER (WHERE type = 2) AS errors,
+       CAST(coalesce(sum(active_time_in_ms), 0) AS BIGINT) AS active_ms, any_value(v.app_version) AS app_version, any_value(c.city) AS city
+FROM t LEFT JOIN c ON c.user_id = t.user_id AND c.n = 1 LEFT JOIN v ON v.user_id = t.user_id AND v.n = 1 GROUP BY 1"""
+
 
 # Query name -> DuckDB statement of its result.
 ORACLES = {
@@ -694,4 +730,7 @@ ORACLES = {
     "build_site_fact": SITE_FACT_SQL,
     "site_visits": SITE_VISITS_SQL,
     "audit_published_views": AUDITED_VIEWS_SQL,
+    "crash_groups": CRASH_GROUPS_SQL,
+    "trending_content": TRENDING_CONTENT_SQL,
+    "live_user_profiles": USER_PROFILES_SQL,
 }

@@ -263,3 +263,17 @@ def hourly_launches(spark: SparkSession, folder: str) -> DataFrame:
     hour = F.hour(F.timestamp_millis("start_time_in_ms"))
     return _launches(spark, folder).groupBy(hour.alias("hour"), "app_platform").agg(
         F.count(F.lit(1)).alias("launches"))
+
+
+def crash_groups(spark: SparkSession, folder: str, frames: int = 5) -> DataFrame:
+    """App errors by app and place in the code: how many, whom they hit, since when, and the latest one."""
+    prepare(spark)
+    errors = ev.errors(read_source(spark, folder, "app_messages"), keep=("record_id",))
+    by_place = errors.select("record_id", "app_id", "user_id", "create_time_in_ms", ev.stack_trace(F.col("error_in_detail"), frames).alias("trace"))
+    return by_place.groupBy("app_id", "trace").agg(
+        F.count(F.lit(1)).alias("errors"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("create_time_in_ms").alias("first_ms"),
+        F.max("create_time_in_ms").alias("last_ms"),
+        F.max(F.struct("create_time_in_ms", "record_id"))["record_id"].alias("last_record_id"),
+    )

@@ -52,8 +52,8 @@ def _videos(spark: SparkSession, folder: str, day: str | None = None, place: boo
 
 def video_access_rows(spark: SparkSession, folder: str, cms_type: str = VIDEO,
                       day: str | None = REPORT_DAY) -> DataFrame:
-    """Stored access rows of one content type and day (only that day's partition is read)."""
-    return rep.select_content(stored_access(spark, folder), cms_type, day)
+    """Stored access rows of one content type, of one day or all; only the days asked for are stored."""
+    return rep.select_content(stored_access(spark, folder, day=day), cms_type, day)
 
 
 def content_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,11 +182,11 @@ def _report_rows(views: DataFrame, traffic: DataFrame, city: DataFrame) -> DataF
     )
 
 
-def run_reports(access: DataFrame, target: str | None, day: str | None = None, cms_type: str = VIDEO,
+def run_reports(access: DataFrame, target: str | None, day: str | list[str] | None = None, cms_type: str = VIDEO,
                 n: int = 3, jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> list[str]:
     """Compute the views, traffic and city top-``n`` reports and publish them.
 
-    With ``day`` the city ranking is per day and exactly that day is replaced
+    With ``day`` (one or a list) the city ranking is per day and exactly these days are replaced
     in each report table (an empty result still clears it); without it,
     (day, item) pairs compete within a city and every day of the input is
     replaced in all three tables.  The input is aggregated once, per day, city
@@ -194,24 +194,27 @@ def run_reports(access: DataFrame, target: str | None, day: str | None = None, c
     lie under ``target`` (see :func:`read_reports`), and with ``jdbc_url`` also
     in SQL tables of the same names; each table is replaced atomically.
     """
-    content = rep.select_content(access, cms_type, day)
+    days = [day] if isinstance(day, str) else day
+    content = rep.select_content(access, cms_type)
+    if days is not None:
+        content = content.filter(F.col("day").isin(days))
     counts = content.groupBy("day", "city", "cms_id").agg(
         F.count(F.lit(1)).alias("times"), F.sum("traffic").alias("traffics")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         views = counts.groupBy("day", "cms_id").agg(F.sum("times").alias("times"))
         traffic = counts.groupBy("day", "cms_id").agg(F.sum("traffics").alias("traffics"))
-        city = rep.rank_city_views(counts, n, per_day=day is not None).select(*CITY_COLUMNS)
+        city = rep.rank_city_views(counts, n, per_day=days is not None).select(*CITY_COLUMNS)
         # Every day the run covers is replaced in all three tables, also where
         # a table has no rows left for it: an all-days ranking can move a
         # city's top pair to another day, and the old day must not keep it.
-        covered = counts.select("day").distinct() if day is None else [day]
+        covered = counts.select("day").distinct() if days is None else days
         tables = ((VIEWS_TABLE, views), (TRAFFIC_TABLE, traffic), (CITY_TABLE, city))
         if target is not None:
             for name, df in tables:
                 replace_days(df, f"{target}/{name}", covered)
         if jdbc_url is not None:
-            days = [day] if day is not None else sorted(r["day"] for r in covered.collect())
+            days = days if days is not None else sorted(r["day"] for r in covered.collect())
             for name, df in tables:
                 replace_days_jdbc(df, jdbc_url, name, days, jdbc_properties, column_types=JDBC_COLUMN_TYPES)
         return [name for name, _ in tables]
@@ -232,7 +235,7 @@ def read_reports(spark: SparkSession, target: str, day: str | None = None) -> Da
 
 def publish_daily_reports(spark: SparkSession, folder: str, day: str = REPORT_DAY) -> DataFrame:
     """Publish the three video reports of ``day``; return that day's published rows."""
-    access = stored_access(spark, folder)
+    access = stored_access(spark, folder, day=day)
     target = work_path(spark, "reports")
     run_reports(access, target, day)
     return read_reports(spark, target, day)
@@ -277,4 +280,4 @@ def export_city_top_to_database(spark: SparkSession, folder: str, day: str = REP
     """
     props = properties or {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     export_city_top(spark, access_rows(spark, folder), url, day, props)
-    return read_jdbc(spark, url, CITY_TABLE, props).select(*CITY_COLUMNS)
+    return read_jdbc(spark, url, CITY_TABLE, props, column="cms_id").select(*CITY_COLUMNS)

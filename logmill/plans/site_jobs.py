@@ -97,3 +97,28 @@ def audit_published_views(spark: SparkSession, folder: str) -> DataFrame:
     """Days and videos whose published views no longer match the access logs."""
     current = rep.views(rep.select_content(access_rows(spark, folder, place=False), VIDEO))
     return audit_views(read_table(spark, folder, "published_views"), current)
+
+
+def trending(views: DataFrame, n: int = 10, days: int = 7) -> DataFrame:
+    """The ``n`` items of ``views`` (day, cms_id, times) that gained most against the ``days`` days before, for every day.
+
+    Every daily count enters the sums of the days after it, so no item's history is
+    ordered.  Days come from the second pair of periods on.
+    """
+    dated = views.withColumn("date", F.unix_date(F.try_to_timestamp("day", F.lit("yyyyMMdd")).cast("date")))
+    known = dated.select("day", "date").distinct()  # a row per day
+    first = known.agg(F.min("date").alias("first"))
+    reported = known.join(F.broadcast(first), F.col("date") >= F.col("first") + 2 * days - 1).select("day", F.col("date").alias("on"))
+    later = dated.select("cms_id", "times", F.posexplode(F.sequence("date", F.col("date") + 2 * days - 1)).alias("age", "on"))
+    amount = lambda which: F.sum(F.when(which, F.col("times")).otherwise(0))
+    rises = later.join(F.broadcast(reported), "on").groupBy("day", "cms_id").agg(
+        amount(F.col("age") < days).alias("recent"), amount(F.col("age") >= days).alias("previous"))
+    ranked = Window.partitionBy("day").orderBy(F.desc("rise"), "cms_id")
+    rises = rises.withColumn("rise", F.col("recent") - F.col("previous")).filter(F.col("rise") > 0)
+    return rises.withColumn("rise_rank", F.row_number().over(ranked)).filter(F.col("rise_rank") <= n)
+
+
+def trending_content(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` videos whose weekly views rose most, for every day."""
+    hits = access_rows(spark, folder, place=False).filter(F.col("time") != UNREADABLE_TIME)
+    return trending(rep.views(rep.select_content(hits, VIDEO)), n)

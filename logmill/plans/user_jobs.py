@@ -7,6 +7,9 @@ per day or week, and only these few rows are ordered per user.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from logmill.functions.calendar import week_begin
 from logmill.functions.events import timestamp_of
 from logmill.operators import events as ev
 from logmill.operators.typed_events import EVENT_SCHEMA, distinct_messages, typed_events
-from logmill.session import prepare, work_path
+from logmill.session import ensure_folder, prepare, work_path
 from logmill.sources.files import read_source, stored
 
 HOUR_MS = 3_600_000
@@ -33,6 +36,8 @@ def store_events(messages: DataFrame, base: str) -> None:
     rows = typed_events(distinct_messages(messages))
     status = F.when(F.col("reason").isNull(), "events").otherwise("unusable").alias("status")
     rows.select("*", status).hint("rebalance", "status", "date").write.mode("overwrite").partitionBy("status", "date").parquet(base)
+    for name in ("events", "unusable"):  # both tables exist, also without rows
+        ensure_folder(messages.sparkSession, f"{base}/status={name}")
 
 
 def read_events(spark: SparkSession, base: str) -> DataFrame:
@@ -161,3 +166,52 @@ def errors_by_app_version(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("is_error").alias("errors"),
         F.count_distinct(F.when(F.col("is_error"), F.col("user_id"))).alias("users"),
     ).withColumn("errors_per_launch", F.try_divide("errors", "launches"))
+
+
+# ---------------------------------------------------------------- users about to be lost
+
+FEATURES = ["idle_days", "days_7", "days_14", "days_28", "launches", "known_days"]
+
+
+def _habits(days: DataFrame, cut: int) -> DataFrame:
+    """Per user how often and how lately they launched the app before day ``cut``."""
+    since = lambda n: F.count_if(F.col("day") >= cut - n).cast("double")
+    return days.filter(F.col("day") < cut).groupBy("user_id").agg(
+        F.log1p(F.lit(cut) - F.max("day")).alias("idle_days"), since(7).alias("days_7"), since(14).alias("days_14"), since(28).alias("days_28"),
+        F.log1p(F.sum("launches")).alias("launches"), F.log1p(F.lit(cut) - F.min("day")).alias("known_days"),
+    )
+
+
+def _returns(days: DataFrame, cut: int) -> DataFrame:
+    """Users with a launch in the week from day ``cut`` on."""
+    return days.filter(F.col("day").between(cut, cut + 6)).select("user_id").distinct().withColumn("returned", F.lit(True))
+
+
+def score_returning(days: DataFrame, cut: int, weeks: int = 2) -> DataFrame:
+    """``user_id, score, returned`` of every user of ``days`` (user_id, day, launches) seen before day ``cut``.
+
+    A logistic regression learns from the ``weeks`` weeks before ``cut``: what
+    users had done before each week, and whether they launched the app in it.
+    Where these weeks hold no two outcomes, all scores are 0.5.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    judged = lambda at: _habits(days, at).join(_returns(days, at), "user_id", "left").fillna(False, ["returned"])
+    now = judged(cut)
+    known = reduce(DataFrame.unionByName, [judged(cut - 7 * (i + 1)) for i in range(weeks)])
+    known = stored(known.withColumn("label", F.col("returned").cast("double")), "known_returns")
+    if known.select("label").distinct().count() < 2:
+        return now.select("user_id", F.lit(0.5).alias("score"), "returned")
+    features = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    model = LogisticRegression(maxIter=15, regParam=0.001).fit(features.transform(known))
+    return model.transform(features.transform(now)).select("user_id", vector_to_array("probability")[1].alias("score"), "returned")
+
+
+def predict_returning_users(spark: SparkSession, folder: str, cut: str = "2024-03-24") -> DataFrame:
+    """How likely each app user seen before ``cut`` is to launch the app in the week from then on, and whether they did."""
+    launches = ev.launches(_messages(spark, folder), keep=()).filter(F.col("user_id").isNotNull())
+    day = F.unix_date(timestamp_of("start_time_in_ms").cast("date"))
+    days = stored(launches.groupBy("user_id", day.alias("day")).agg(F.count(F.lit(1)).alias("launches")), "launch_days")
+    return score_returning(days, (date.fromisoformat(cut) - date(1970, 1, 1)).days)

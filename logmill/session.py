@@ -54,13 +54,48 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+#: Folders that jobs of this process made for themselves; nothing outside them is ever removed.
+_made: set[str] = set()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark).rstrip('/')}/logmill/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/logmill/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove the folder ``path`` if this process made it, within a :func:`work_path`; tell whether it is gone."""
+    if ".." in path or not any(path.startswith(f"{made}/") for made in _made):
+        return False
+    fs, hpath = _file_system(spark, path)
+    return not fs.exists(hpath) or fs.delete(hpath, True)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """``path``, created if it is missing, so that a table without rows can be read."""
+    fs, hpath = _file_system(spark, path)
+    fs.mkdirs(hpath)
+    return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streaming state in RocksDB, with only the changes of a batch written to the checkpoint.
+
+    Counted keys can then outgrow the executors' memory.  A query keeps the kind
+    of state that its checkpoint was begun with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,15 +78,41 @@ def read_access(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACCESS_SCHEMA).parquet(path)
 
 
-def write_tsv(df: DataFrame, path: str, columns=("time", "url", "traffic", "ip")) -> None:
+TSV_COLUMNS = ("time", "url", "traffic", "ip")
+
+
+def write_tsv(df: DataFrame, path: str, columns=TSV_COLUMNS) -> None:
     """Headerless, unquoted tab-separated text; fails if ``path`` exists.
 
-    ``concat_ws`` skips NULLs, which would shift fields, so NULLs become ''.
+    A field that holds a tab or a line end is written as :func:`one_line` does, so
+    that :func:`read_tsv` gives the same rows.  NULLs become ''.
     """
-    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+    line = F.concat_ws("\t", *[F.coalesce(one_line(F.col(c).cast("string"), "[\\t\\n\\r]"), F.lit("")) for c in columns])
     df.select(line.alias("value")).write.mode("error").text(path)
 
 
+def read_tsv(spark: SparkSession, path: str, columns=TSV_COLUMNS) -> DataFrame:
+    """The text ``columns`` that :func:`write_tsv` wrote to ``path``."""
+    fields = F.split("value", "\t", -1)
+    return spark.read.text(path, lineSep="\n").select(*[from_line(F.get(fields, F.lit(i))).alias(c) for i, c in enumerate(columns)])
+
+
+#: Begins a text that is held in base64.
+ENCODED = "base64:"
+
+
+def one_line(text: Column, breaks: str = "\n") -> Column:
+    """``text``, or its base64 behind a mark where it matches ``breaks`` or begins with that mark itself."""
+    broken = text.rlike(breaks) | text.startswith(ENCODED)
+    return F.when(broken, F.concat(F.lit(ENCODED), F.base64(F.encode(text, "UTF-8")))).otherwise(text)
+
+
+def from_line(text: Column) -> Column:
+    """The text that :func:`one_line` wrote."""
+    encoded = F.decode(F.unbase64(F.substr(text, F.lit(len(ENCODED) + 1))), "UTF-8")
+    return F.when(text.startswith(ENCODED), encoded).otherwise(text)
+
+
 def write_access(df: DataFrame, path: str, codec: str | None = None, compact: bool = False,
                  dynamic: bool = False, max_records_per_file: int | None = None) -> None:
     """Write the access fact as Parquet partitioned by ``day``.

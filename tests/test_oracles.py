@@ -45,7 +45,7 @@ def folder(request, data_dir):
 
 def test_every_batch_job_with_a_statement_is_covered():
     streaming = {"live_launch_counts", "resume_launch_counts", "live_error_counts",
-                 "live_page_visit_counts", "archive_app_events", "resume_event_archive"}
+                 "live_page_visit_counts", "archive_app_events", "resume_event_archive", "live_user_profiles"}
     assert set(ORACLES) - streaming == set(JOBS)
 
 
