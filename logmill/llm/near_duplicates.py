@@ -24,7 +24,8 @@ more with another leader for each key.  The classes that then remain are
 compared by their rarest shingles.  Two sets that reach the similarity must
 share one among the rarest ones of each, in any order of shingles, so no link
 is lost; and in a large group of texts that are merely alike, what they share is
-frequent and what is rare is each text's own, so its pairs never appear.
+frequent and what is rare is each text's own, so few of its pairs appear.  Pairs whose
+sets are seen to differ in too many shingles are passed over in the same join.
 
 Null and empty texts have an empty set and link with nothing.  A text of fewer
 words than a shingle is one shingle.  Repeated rows are copies like any other,
@@ -50,6 +51,9 @@ MANTISSA_BITS = 10
 #: Counters of the table that tells rare shingles from frequent ones.
 COUNTERS = 1 << 20
 
+#: Columns of the bits that tell, for 256 parts of all shingles, whether a set has an odd number of the part.
+MARKS = ("mark_0", "mark_1", "mark_2", "mark_3")
+
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _EDGES = np.arange(REGISTERS + 1, dtype=object) << (64 - _BUCKET_BITS)
 _STARTS = _EDGES[:-1].astype(np.uint64)
@@ -159,6 +163,11 @@ def _numbers(members: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(members.as_buffer(), np.uint64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """The bits of :data:`MARKS` for a set, as four numbers."""
+    return np.packbits(np.bincount((shingles >> np.uint64(56)).astype(int), minlength=256) & 1).view(np.int64)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
@@ -252,7 +261,7 @@ class NearDuplicates:
 
         def rarest(batches):
             for batch in batches:
-                at, shingles, sizes, first, left = [], [], [], [], []
+                at, shingles, sizes, first, left, marks = [], [], [], [], [], []
                 for i, members in enumerate(batch.column(1)):
                     numbers = _numbers(members)
                     n = len(numbers)
@@ -265,18 +274,23 @@ class NearDuplicates:
                     sizes.append(np.full(len(order), n))
                     first.append(np.arange(len(order)) < few)
                     left.append(n - np.arange(len(order)))
+                    marks.append(np.tile(parity(numbers), (len(order), 1)))
                 if at:
                     columns = [pa.array(np.concatenate(x)) for x in (shingles, sizes, first, left)]
+                    columns += [pa.array(np.ascontiguousarray(x)) for x in np.concatenate(marks).T]
                     columns[0] = columns[0].view(pa.int64())
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(at))), *columns], ["class_id", "shingle", "size", "first", "rest"])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(at))), *columns], ["class_id", "shingle", "size", "first", "rest", *MARKS])
 
-        found = sets.select("class_id", "members").mapInArrow(rarest, "class_id binary, shingle bigint, size bigint, first boolean, rest bigint")
+        found = sets.select("class_id", "members").mapInArrow(rarest, "class_id binary, shingle bigint, size bigint, first boolean, rest bigint, " + ", ".join(f"{m} bigint" for m in MARKS))
         found = stored(self.spark, found.join(classes, "class_id"), "rare_shingles")
         frequency.destroy()
-        small = found.where("first").select("shingle", F.col("class_id").alias("a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"), F.col("root").alias("root_a"))
+        small = found.where("first").select("shingle", F.col("class_id").alias("a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"), F.col("root").alias("root_a"), *[F.col(m).alias(f"{m}_a") for m in MARKS])
         large = found.withColumnsRenamed({"class_id": "b", "size": "size_b", "rest": "rest_b", "root": "root_b"}).drop("first")
         # Two sets share at most what follows their first common shingle, and that must suffice.
         enough = F.least("rest_a", "rest_b") >= (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
+        # Each bit that differs stands for a shingle that only one of the sets has.
+        apart = sum(F.bit_count(F.col(f"{m}_a").bitwiseXOR(F.col(m))) for m in MARKS)
+        enough &= apart <= (F.col("size_a") + F.col("size_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
         fits = (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= F.col("size_b") * similarity - 1e-6) & enough
         pairs = small.join(large, "shingle").where("root_a <> root_b").where(fits)
         # Sketches would drop few of these pairs and cost a join of their own, so the full sets decide at once.
