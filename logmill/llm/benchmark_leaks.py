@@ -226,7 +226,7 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id")
         F.collect_set(F.struct("item_at", "item_words", "slots", "words")).alias("matched"),  # at most the question's windows
     )
     verbatim = F.col("unchanged") >= need
-    judged = occurrence.where(F.col("windows") >= need).withColumn("alike", F.udf(_reparameterised, "boolean")(F.when(~verbatim, F.col("matched")), need))
+    judged = occurrence.where(F.col("windows") >= need).withColumn("alike", F.udf(_reparameterised, "boolean", useArrow=True)(F.when(~verbatim, F.col("matched")), need))
     return judged.where(verbatim | F.col("alike")).select(
         key, "item_id", "first_word", "windows", "changed_slots", (F.col("changed_slots") == 0).alias("exact")
     )

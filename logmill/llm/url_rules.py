@@ -8,8 +8,8 @@ URL tokens that labelled pages share, and how often such pages are bad.  A
 combination blocks with enough support and confidence, unless a part of it
 blocks as surely.  Tokens on too few bad pages can be in no rule and are left
 out first; tokens that always occur together are mined as one, and each of them
-can stand for it in a rule.  Rules are looked up in an inverted index by their longest
-token, so a URL meets only rules that share one with it.  All other pages are
+can stand for it in a rule.  Rules are looked up in an inverted index by the tokens of
+their narrowest choice, so a URL meets only rules that share one with it.  All other pages are
 allowed.
 
 The host of a URL is what follows the first ``://`` up to ``/``, ``?``, ``#`` or
@@ -57,7 +57,10 @@ def _token_classes(pages: DataFrame, least: float) -> DataFrame:
 
 
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """Token combinations (tokens, confidence) that mark bad pages, from rows of url and bad (boolean)."""
+    """Rules (choices, confidence) that mark bad pages, from rows of url and bad (boolean).
+
+    A rule fits a URL that holds a token of each of its ``choices``.
+    """
     pages = labelled.where("bad IS NOT NULL").select(url_tokens(*url_parts(F.coalesce("url", F.lit("")))).alias("tokens"), "bad")
     pages = stored(labelled.sparkSession, pages.groupBy("tokens", "bad").agg(F.count("*").alias("n")), "labelled_urls")
     total = pages.agg(F.sum("n")).first()[0] or 0
@@ -76,10 +79,8 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     shorter = found.select(F.col("tokens").alias("part"), F.col("confidence").alias("as_sure"))
     needless = parts.join(shorter, "part").where("as_sure >= confidence").select("tokens").distinct()
     rules = found.join(needless, "tokens", "left_anti").select("tokens", "confidence", F.explode("tokens").alias("item"))
-    choices = rules.join(classes, "item").groupBy("tokens", "confidence").agg(F.collect_list("members").alias("choices"))
-    longer = lambda made, members: F.flatten(F.transform(made, lambda m: F.transform(members, lambda t: F.concat(m, F.array(t)))))
-    every = F.aggregate("choices", F.array(F.array().cast("array<string>")), longer)
-    return choices.select(F.explode(every).alias("tokens"), "confidence").select(F.array_sort("tokens").alias("tokens"), "confidence")
+    choices = rules.join(classes, "item").groupBy("tokens", "confidence").agg(F.array_sort(F.collect_list(F.array_sort("members"))).alias("choices"))
+    return choices.select("choices", "confidence")
 
 
 def _given(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
@@ -96,11 +97,11 @@ def _given(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
 
 def _mined(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """host and path of the URLs that a mined rule blocks."""
-    longest = F.array_max(F.transform("tokens", lambda t: F.struct(F.length(t), t.alias("token"))))["token"]
-    index = rules.select(longest.alias("token"), F.col("tokens").alias("needed"))
+    narrowest = F.array_min(F.transform("choices", lambda c: F.struct(F.size(c), c.alias("tokens"))))["tokens"]
+    index = rules.select(F.explode(narrowest).alias("token"), "choices")
     own = urls.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     met = own.withColumn("token", F.explode("tokens")).join(index, "token")
-    return met.where(F.size(F.array_except("needed", "tokens")) == 0).select("host", "path").distinct()
+    return met.where(F.forall("choices", lambda c: F.arrays_overlap(c, "tokens"))).select("host", "path").distinct()
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], mined: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def test_url_rules(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     labelled = [(f"http://a{i % 7}.{'cheap' if i % 3 == 0 else 'good'}.org/{'pills' if i % 2 else 'news'}/{i}", i % 6 == 3) for i in range(1200)]
     mined = url_rules.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"))
-    assert [sorted(r.tokens) for r in mined.collect()] == [["host:cheap", "path:pills"]]
+    assert [r.choices for r in mined.collect()] == [[["host:cheap"], ["path:pills"]]]
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block")]
     got = [tuple(r)[1:] for r in url_rules.judge_urls(pages, rules, mined).orderBy("page_id").collect()]
     assert got == [
@@ -87,7 +87,17 @@ def test_url_rules_from_late_words(spark):
     slug = "a-long-title-of-many-words-that-all-pages-here-share-before-it-says"
     labelled = [(f"http://www.site.org/{slug}-{'cheap-pills' if i % 3 == 0 else 'news'}/{i}", i % 3 == 0) for i in range(600)]
     mined = url_rules.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"))
-    assert sorted(r.tokens for r in mined.collect()) == [["path:cheap"], ["path:pills"]]
+    assert [r.choices for r in mined.collect()] == [[["path:cheap", "path:pills"]]]
+    pages = spark.createDataFrame([(0, "http://x.org/pills"), (1, "http://x.org/cheap/1"), (2, "http://x.org/news")], "page_id long, url string")
+    assert [r.verdict for r in url_rules.judge_urls(pages, [], mined).orderBy("page_id").collect()] == ["block", "block", "allow"]
+
+
+def test_url_rules_of_many_interchangeable_words(spark):
+    """Three groups of 40 words that always come together stay one rule, not one for each of 64,000 choices."""
+    groups = ["/".join(f"{g}{i}" for i in range(40)) for g in "abc"]
+    labelled = [("http://s.org/" + "/".join(g for k, g in enumerate(groups) if (i >> k) & 1) + f"/{i}", i % 8 == 7) for i in range(1600)]
+    mined = url_rules.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"))
+    assert [[len(c) for c in r.choices] for r in mined.collect()] == [[40, 40, 40]]
 
 
 def test_language_of_unseen_texts(spark):
