@@ -91,6 +91,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers n of the folders ``<name>=<n>`` in ``folder`` whose writing has ended, in order."""
+    fs, at = _file_system(spark, folder)
+    names = [x.getPath().getName() for x in fs.listStatus(at)] if fs.exists(at) else []
+    return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{name}=") and path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Streaming state in RocksDB, with only the changes of a batch written to the checkpoint.
 
