@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -28,3 +29,9 @@ def signed_int(c) -> Column:
     """INT of an optionally signed run of digits; NULL for anything else."""
     c = _col(c)
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("int"))
+
+
+def whole_part(c) -> Column:
+    """BIGINT of a number that may have a fraction, which is cut off, or an exponent; NULL for anything else."""
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("decimal(38,6)").try_cast("bigint"))

@@ -4,9 +4,10 @@ Each message is parsed once into text fields (see ``logmill.functions.events``)
 and the kinds are projections of that parse:
 
 * a **launch** is a message whose text contains ``appVersion`` -- the test
-  the counting job has always used -- and that is a JSON object with a
-  numeric ``startTimeInMs``; error traces that merely mention ``appVersion``
-  have no start time and are skipped;
+  the counting job has always used -- and that is a JSON object whose
+  ``startTimeInMs`` is a number (``1.71e12`` too, a fraction is cut off) or a
+  string of digits; error traces that merely mention ``appVersion`` have no
+  start time and are skipped;
 * a **page visit** is an object with ``type`` 1, its numbers defaulting to 0;
 * an **error** is an object with ``type`` 2 and a numeric ``createTimeInMs``.
 
@@ -27,10 +28,12 @@ from logmill.functions.events import (
     timestamp_of,
     utc_day,
 )
-from logmill.functions.text import signed_bigint
+from logmill.functions.text import signed_bigint, whole_part
 from logmill.operators.stages import evaluate_once
 
 STARTUP_MARK = "appVersion"
+#: A start time that is written without quotes.
+BARE_START = r'"startTimeInMs"\s*:\s*-?[0-9]'
 
 
 def _field(name: str):
@@ -53,8 +56,10 @@ def launches(messages: DataFrame, value_col: str = "value", keep=None) -> DataFr
     ``keep`` lists message columns to carry along (default: all of them).
     """
     keep = list(messages.columns) if keep is None else list(keep)
-    parsed = with_event(messages.filter(F.col(value_col).contains(STARTUP_MARK)), value_col, keep)
-    start = signed_bigint(F.col("_e.startTimeInMs"))
+    startups = messages.filter(F.col(value_col).contains(STARTUP_MARK)).withColumn("_bare", F.col(value_col).rlike(BARE_START))
+    parsed = with_event(startups, value_col, [*keep, "_bare"])
+    text = F.col("_e.startTimeInMs")
+    start = F.coalesce(signed_bigint(text), F.when(F.col("_bare"), whole_part(text)))
     return (
         parsed.filter(is_object("_e"))
         .select(*keep, "_e", start.alias("start_time_in_ms"))
