@@ -4,7 +4,7 @@ All messages and requests below are made up for the tests.
 """
 
 import datetime as dt
-
+import os
 
 from logmill.operators import events as ev
 from logmill.streaming import archive, counters, landing
@@ -82,6 +82,22 @@ def test_archive_holds_every_message_unchanged(spark, scratch):
     assert {r[1] for r in got} == {"start_up_log", "page_visit_log", "error_log", "unknown"}
 
 
+def writers(folder):
+    """Tasks that wrote the text files under ``folder``, and the number of these files."""
+    names = [f for _, _, files in os.walk(folder) for f in files if f.startswith("part-")]
+    return {name.split("-")[1] for name in names}, len(names)
+
+
+def test_several_tasks_create_the_files_of_a_small_batch(spark, scratch):
+    topic, target = f"{scratch}/topic", f"{scratch}/archive"
+    publish(spark, topic, messages(spark, 0, [launch(i, "x") for i in range(40)]))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    run(archive.archive_events(stream(spark, topic), target, f"{scratch}/ckpt"))
+    tasks, files = writers(target)
+    assert len(tasks) > 1 and files == 40
+    assert archive.read_archive(spark, target).count() == 40
+
+
 def test_landing_replaces_a_replayed_batch(spark, scratch):
     reqs = spark.createDataFrame(
         [(1, "/logs/startupLogs", dt.datetime(2024, 3, 3, 1), '{"userId":"u","city":"A"}'),
