@@ -64,6 +64,16 @@ def archive(spark, path, topic):
     packed_archive.archive_batches(stream, path, f"{path}.checkpoint").awaitTermination()
 
 
+def test_several_tasks_write_the_minutes_of_a_small_batch(spark):
+    base = work_path(spark, "minutes_test")
+    topic, path = f"{base}/topic", f"{base}/archive"
+    for minute in range(20):
+        messages(spark, ['{"type":0}'], minute).coalesce(1).write.mode("append").parquet(topic)
+    archive(spark, path, topic)
+    names = [f for _, _, files in os.walk(f"{path.removeprefix('file:')}/minutes/batch=0") for f in files if f.startswith("part-")]
+    assert len({name.split("-")[1] for name in names}) > 1 and len(names) == 20
+
+
 def test_packing_keeps_every_message(spark):
     base = work_path(spark, "packing_test")
     topic, path = f"{base}/topic", f"{base}/archive"
