@@ -54,6 +54,27 @@ def test_a_repeated_night_changes_nothing(spark, few_lines):
     assert rows(report_jobs.read_reports(spark, target)) == before[2]
 
 
+def test_all_cores_parse_a_night_of_one_row_group(spark, monkeypatch):
+    base = work_path(spark, "one_row_group_test")
+    line = '1.2.3.4 - - [03/Mar/2024:08:08:51 +0800] "GET / HTTP/1.1" 200 10 x "http://www.learnhub.example/video/1" "-"'  # made up
+    made_up = spark.range(4000).select(F.lit("access-20240303.log").alias("log_file"), F.concat(F.lit(line), "id").alias("value"))
+    made_up.coalesce(1).write.parquet(f"{base}/lines")
+    ranges = spark.createDataFrame([(0, 1, "x")], "ip_start long, ip_end long, city string")
+    parsed = []
+    judge = nightly_jobs.acc.judge_raw
+    monkeypatch.setattr(nightly_jobs.acc, "judge_raw", lambda lines, *a, **b: parsed.append(lines) or judge(lines, *a, **b))
+    # Splits of a few bytes: many tasks read the file, and one of them gets all of its rows.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        nightly_jobs.run_night(spark, spark.read.parquet(f"{base}/lines"), ranges, f"{base}/site", "20240303")
+        sizes = [r["count"] for r in parsed[0].groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(sizes) == 4000 and max(sizes) <= 4000 / spark.sparkContext.defaultParallelism + 10
+    (night,) = nightly_jobs.read_nights(spark, f"{base}/site").collect()
+    assert (night.day, night.new_views, night.views, night.traffic, night.videos, night.top_cms_id) == ("20240303", 4000, 4000, 40000, 1, 1)
+
+
 def messages(spark, texts, minute):
     at = datetime(2024, 3, 4, 5, minute)
     return spark.createDataFrame([(t, at) for t in texts], "value string, ingest_ts timestamp")
