@@ -82,6 +82,21 @@ def test_archive_holds_every_message_unchanged(spark, scratch):
     assert {r[1] for r in got} == {"start_up_log", "page_visit_log", "error_log", "unknown"}
 
 
+def test_minute_folders_are_read_without_comparing_them(spark, scratch):
+    """Discovering the partitions takes time with the square of their number, so the relation must have none."""
+    topic, target = f"{scratch}/topic", f"{scratch}/day=31/archive"
+    df = messages(spark, -719, [launch(1, "A"), '{"type":1}', '{"type":2}'])
+    untimed = df.limit(1).selectExpr("99L AS record_id", "kafka_partition", "kafka_offset", "CAST(NULL AS TIMESTAMP) AS ingest_ts", "'x' AS value")
+    publish(spark, topic, df.unionByName(untimed))
+    run(archive.archive_events(stream(spark, topic), target, f"{scratch}/ckpt"))
+    read = archive.read_archive(spark, target)
+    got = {tuple(r)[1:] for r in read.collect()}
+    assert got == {("start_up_log", "202403", "03", "0001"), ("page_visit_log", "202403", "03", "0002"),
+                   ("error_log", "202403", "03", "0003"), ("unknown", None, None, None)}
+    assert read.filter("hm = '0002'").count() == 1
+    assert read._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation().partitionSchema().isEmpty()
+
+
 def writers(folder):
     """Tasks that wrote the text files under ``folder``, and the number of these files."""
     names = [f for _, _, files in os.walk(folder) for f in files if f.startswith("part-")]
