site_visits: shuffle each hit once before it knows its visit

Symptom: site_visits shuffled 467 MB for 0.06 GB of log lines.
Evidence: Hits were grouped by address, stretch and item with a shuffle of 104 MB, stored, and shuffled again (87 MB) to join the number of their visit. Every row carried its start and end time as text, which also made the sums sort their rows.
Fix: The parsed hits are stored as they are read and shuffled once for the join. Times stay whole seconds until a visit is complete, so the sums are hash aggregates.
Effect: at 1 GB of input CPU 958 -> 792 s, shuffle 4.73 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.14 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 3920 -> 3673 s, shuffle 28.51 -> 19.15 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 6.84 GB, longest task 44 -> 48 s, peak JVM execution memory of a task 403 -> 671 MB; with hot keys, at 1 GB of input CPU 764 -> 805 s, shuffle 4.73 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.14 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logmill import SITE_PREFIX
-from logmill.functions.logtime import day_key, utc_time
+from logmill.functions.logtime import FORMATTED_TIME_PATTERN, day_key, utc_time
 from logmill.operators import access as acc
 from logmill.operators import reports as rep
 from logmill.operators.geo import with_city
@@ -43,31 +43,27 @@ def build_site_fact(spark: SparkSession, folder: str, prefix: str = SITE_PREFIX,
 def visits(hits: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Visits per ``ip``: hits that follow each other within ``gap`` seconds.
 
-    Hits in the same stretch of ``gap`` seconds always share a visit, so they are
-    added up first.  What is then ordered per address is one row per stretch,
-    however busy the address.
+    Hits in the same stretch of ``gap`` seconds always share a visit, so only
+    stretches are numbered.  What is then ordered per address is one row per
+    stretch, however busy the address.  The hits are stored as they are read and
+    move to other tasks once, to meet the number of their visit.
     """
     second = F.unix_seconds(F.col("time").cast("timestamp"))
-    parts = stored(
-        hits.select("ip", "cms_type", "cms_id", "traffic", "time", second.alias("second"))
-        .groupBy("ip", F.floor(F.col("second") / gap).alias("stretch"), "cms_type", "cms_id")
-        .agg(
-            F.min("second").alias("first"), F.max("second").alias("last"), F.min("time").alias("start_time"),
-            F.max("time").alias("end_time"), F.count(F.lit(1)).alias("hits"), F.sum("traffic").alias("traffic"),
-        ),
-        "visit_parts",
-    )
+    timed = stored(hits.select("ip", "cms_type", "cms_id", "traffic", second.alias("second")), "visit_hits")
+    timed = timed.withColumn("stretch", F.floor(F.col("second") / gap))
     in_time = Window.partitionBy("ip").orderBy("stretch")
     follows = F.col("first") - F.lag("last").over(in_time) <= gap
     numbered = (
-        parts.groupBy("ip", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        timed.groupBy("ip", "stretch").agg(F.min("second").alias("first"), F.max("second").alias("last"))
         .withColumn("_starts", F.when(follows, 0).otherwise(1))
         .select("ip", "stretch", F.sum("_starts").over(in_time).alias("visit"))
     )
-    item = F.when(F.col("cms_type") != "", F.struct("cms_type", "cms_id"))
-    return parts.join(numbered, ["ip", "stretch"]).groupBy("ip", "visit").agg(
-        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("hits").alias("hits"),
-        F.sum("traffic").alias("traffic"), F.count_distinct(item).alias("items"),
+    items = timed.join(numbered, ["ip", "stretch"]).groupBy("ip", "visit", "cms_type", "cms_id").agg(
+        F.min("second").alias("first"), F.max("second").alias("last"), F.count(F.lit(1)).alias("hits"), F.sum("traffic").alias("traffic"))
+    written = lambda at: F.date_format(F.timestamp_seconds(at), FORMATTED_TIME_PATTERN)
+    return items.groupBy("ip", "visit").agg(
+        written(F.min("first")).alias("start_time"), written(F.max("last")).alias("end_time"), F.sum("hits").alias("hits"),
+        F.sum("traffic").alias("traffic"), F.count_if(F.col("cms_type") != "").alias("items"),
     )
 
 
