hard_negatives: sort only crowded windows for their best scores

Symptom: Mining hard negatives (op12_hard_negatives) took 843 CPU seconds a GB, 299 of them in Python.
Evidence: The search for negatives was the costliest stage, with almost no JVM time. For each positive it partitioned the scores of a whole block of vectors, though few of them lie in the positive's window.
Fix: Scores are compared with the window first. Those inside are ranked as they are, and only windows that hold more than a sixteenth of a block are partitioned.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 294 -> 215 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3691 -> 892 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 258 -> 33 s, peak JVM execution memory of a task 373 -> 373 MB; with hot keys, at 0.6 GB of input CPU 316 -> 228 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -112,6 +112,22 @@ def _scores(block: dict, anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return wanted @ vectors.T, anchors.column("label").to_numpy()[:, None] == block["label"].values.to_numpy()
 
 
+def in_reach(scores: np.ndarray, row: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Window and column of the ``scores`` in each window, with at least its ``k`` largest.
+
+    A window takes the scores of its ``row`` whose hundredfold is ``low`` to ``high``.
+    Most windows hold few scores, which are returned as they are; only crowded ones
+    are cut to their largest.
+    """
+    near = 100 * scores[row]
+    inside = (near >= low) & (near <= high)
+    crowded = np.flatnonzero(np.count_nonzero(inside, axis=1) > max(k, inside.shape[1] // 16))
+    if len(crowded):
+        held = np.where(inside[crowded], scores[row[crowded]], -np.inf)
+        inside[crowded] &= held >= np.partition(held, -k, axis=1)[:, -k, None]
+    return np.nonzero(inside)
+
+
 class HardNegatives:
     """Blocks of ``rows`` (vec_id, vector, label), stored once, and the searches over them."""
 
@@ -167,12 +183,10 @@ class HardNegatives:
             names, parts = asked.column("asked").to_numpy(), [[pa.array([], pa.int64())] * 4]
             for lo in range(0, len(anchor), len(asked)):  # as many windows at once as anchors
                 some, score = anchor[lo : lo + len(asked)], positive[lo : lo + len(asked), None]
-                inside = np.where((100 * scores[some] >= least * score) & (100 * scores[some] <= most * score), scores[some], -np.inf)
-                last = np.partition(inside, -k, axis=1)[:, -k, None] if inside.shape[1] > k else -np.inf
-                window, place = np.nonzero((inside >= last) & (inside > -np.inf))
-                kept = best(window, inside[window, place], smallest(block["ids"].values)[place], k)
+                window, place = in_reach(scores, some, least * score, most * score, k)
+                kept = best(window, scores[some[window], place], smallest(block["ids"].values)[place], k)
                 window, place = window[kept], place[kept]
-                number, *found = results(window, inside[window, place], block["ids"].values, place)
+                number, *found = results(window, scores[some[window], place], block["ids"].values, place)
                 number = number.to_numpy()
                 parts.append([pa.array(names[some[number]]), pa.array(score[number, 0].astype(np.int64)), *found])
             return [pa.concat_arrays(x) for x in zip(*parts)]

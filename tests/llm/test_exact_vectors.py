@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from logmill.llm import hard_negatives, metric_tree
-from logmill.llm.hard_negatives import hilbert_keys, mine_hard_negatives
+from logmill.llm.hard_negatives import hilbert_keys, in_reach, mine_hard_negatives
 from logmill.llm.metric_tree import build_page, nearest_whole_vectors, search_page
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string, block long"
@@ -80,3 +80,22 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
     cells = np.stack(np.meshgrid(*[np.arange(16)] * 3), -1).reshape(-1, 3)
     order = np.lexsort(hilbert_keys(cells).T[::-1])
     assert (np.abs(np.diff(cells[order], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_windows_give_their_largest_scores():
+    rng = np.random.default_rng(7)
+    scores = rng.integers(-50, 50, (20, 64)).astype(float)
+    scores[:, ::9] = -np.inf  # of the anchor's own label
+    row, best_score = np.repeat(np.arange(20), 3), rng.integers(-50, 60, (60, 1)).astype(float)
+    for least in (0, 80):
+        window, place = in_reach(scores, row, least * best_score, 100 * best_score, 4)
+        for i in range(60):
+            inside = [x for x in scores[row[i]] if least * best_score[i, 0] <= 100 * x <= 100 * best_score[i, 0]]
+            assert sorted(scores[row[i], place[window == i]])[-4:] == sorted(inside)[-4:]
+
+
+def test_windows_with_few_scores_are_not_partitioned(monkeypatch):
+    monkeypatch.setattr(np, "partition", None)
+    scores = np.arange(4096.0)[None]
+    window, place = in_reach(scores, np.array([0, 0]), np.array([[10000.0], [409600.0]]), np.array([[12000.0], [500000.0]]), 5)
+    assert window.tolist() == [0] * 21 and place.tolist() == [*range(100, 121)]
