@@ -48,7 +48,8 @@ def entries(rows: DataFrame, keep: int, *key: str) -> DataFrame:
     """One row per different ``key``, with its ``keep`` smallest ids in order."""
     smallest = Window.partitionBy(*key).orderBy("vec_id")
     few = rows.withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= keep)
-    return few.groupBy(*key).agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
+    together = smallest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # the rows are in this order already
+    return few.withColumn("ids", F.collect_list("vec_id").over(together)).where("n = 1").select(*key, "ids")
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:

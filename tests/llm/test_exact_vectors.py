@@ -8,6 +8,7 @@ import pytest
 from logmill.llm import hard_negatives, metric_tree
 from logmill.llm.hard_negatives import hilbert_keys, in_reach, mine_hard_negatives
 from logmill.llm.metric_tree import build_page, nearest_whole_vectors, search_page
+from logmill.llm.vector_blocks import entries
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string, block long"
 
@@ -99,3 +100,10 @@ def test_windows_with_few_scores_are_not_partitioned(monkeypatch):
     scores = np.arange(4096.0)[None]
     window, place = in_reach(scores, np.array([0, 0]), np.array([[10000.0], [409600.0]]), np.array([[12000.0], [500000.0]]), 5)
     assert window.tolist() == [0] * 21 and place.tolist() == [*range(100, 121)]
+
+
+def test_entries_keep_their_smallest_ids_in_one_sort(spark):
+    rows = [(9 - i, [1, 2], 0) for i in range(9)] + [(20, [1, 2], 1), (30, [1, 3], 0)]
+    found = entries(spark.createDataFrame(rows, "vec_id BIGINT, vector ARRAY<BIGINT>, label BIGINT"), 3, "vector", "label")
+    assert sorted(map(tuple, found.collect())) == [([1, 2], 0, [1, 2, 3]), ([1, 2], 1, [20]), ([1, 3], 0, [30])]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
